@@ -161,10 +161,16 @@ def repair_labels(df: DataFrame) -> DataFrame:
 
 
 def surviving_first_copies(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """First copies that pass every error check, labels not yet repaired."""
-    parsed = flag_rows(raw, params)
+    """First copies that pass every error check, labels not yet repaired.
+
+    Row-level checks depend on the row alone, so they are evaluated after
+    the copies are collapsed; only the 17 ledger columns and the sequence
+    number travel through the shuffle.
+    """
+    parsed = as_ledger(raw)
     stats = item_price_stats(parsed)
-    firsts = flag_outliers(first_copies(parsed), stats, params)
+    firsts = first_copies(parsed.select(*LEDGER_COLUMNS, "record_seq")).withColumns(row_checks(params))
+    firsts = flag_outliers(firsts, stats, params)
     return firsts.where(~_any_error(ROW_ERROR_CHECKS + ["extreme_unit_price_outlier"]))
 
 
