@@ -137,8 +137,12 @@ def _any_error(names: list[str]) -> Column:
 
 def derive_columns(df: DataFrame) -> DataFrame:
     """Recompute line spend and add delivery, defect and period columns."""
+    return df.withColumns(_derivations())
+
+
+def _derivations() -> dict[str, Column]:
     order, promised, delivery = F.col("order_date"), F.col("promised_date"), F.col("delivery_date")
-    return df.withColumns({
+    return {
         "line_spend": round_even(F.col("quantity") * F.col("unit_price"), 2),
         "on_time": F.coalesce(delivery <= promised, F.lit(False)),
         "lead_time_days": F.datediff(delivery, order),
@@ -149,7 +153,7 @@ def derive_columns(df: DataFrame) -> DataFrame:
         "order_quarter": F.when(order.isNotNull(), F.concat(
             F.year(order).cast("string"), F.lit("Q"), F.quarter(order).cast("string"))),
         "order_year": F.year(order),
-    })
+    }
 
 
 def repair_labels(df: DataFrame) -> DataFrame:
@@ -160,24 +164,65 @@ def repair_labels(df: DataFrame) -> DataFrame:
         F.when(_is_valid(status, VALID_CONTRACT_STATUS), status).otherwise(F.lit("Off-Contract")))
 
 
-def surviving_first_copies(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
+# Raw columns the error checks read.
+CHECK_INPUTS = ["po_line_id", "record_seq", "supplier_id", "supplier_name", "item", "quantity",
+                "unit_price", "order_date", "delivery_date"]
+# Raw columns each derived clean column reads.
+DERIVED_INPUTS = {
+    "line_spend": ["quantity", "unit_price"],
+    "on_time": ["delivery_date", "promised_date"],
+    "lead_time_days": ["delivery_date", "order_date"],
+    "promised_lead_days": ["promised_date", "order_date"],
+    "delay_days": ["delivery_date", "promised_date"],
+    "is_defect": ["quality_outcome"],
+    "order_month": ["order_date"],
+    "order_quarter": ["order_date"],
+    "order_year": ["order_date"],
+}
+
+
+def _carried(columns: list[str] | None) -> list[str]:
+    """Raw columns to carry through the first-copy aggregate for ``columns``."""
+    if columns is None:
+        return LEDGER_COLUMNS + ["record_seq"]
+    unknown = [c for c in columns if c not in CLEAN_COLUMNS]
+    if unknown:
+        raise ValueError(f"not clean ledger columns: {unknown}")
+    need = set(CHECK_INPUTS)
+    for c in columns:
+        need |= set(DERIVED_INPUTS.get(c, [c]))
+    return [c for c in LEDGER_COLUMNS + ["record_seq"] if c in need]
+
+
+def surviving_first_copies(raw: DataFrame, params: Params = DEFAULT,
+                           columns: list[str] | None = None) -> DataFrame:
     """First copies that pass every error check, labels not yet repaired.
 
     Row-level checks depend on the row alone, so they are evaluated after
-    the copies are collapsed; only the 17 ledger columns and the sequence
-    number travel through the shuffle.
+    the copies are collapsed.  Only the columns the checks and the requested
+    clean ``columns`` need travel through the shuffle, so the scan reads no
+    more than that.
     """
-    parsed = as_ledger(raw)
+    carried = _carried(columns)
+    parsed = as_ledger(raw.select(*carried))
     stats = item_price_stats(parsed)
-    firsts = first_copies(parsed.select(*LEDGER_COLUMNS, "record_seq")).withColumns(row_checks(params))
+    checks = row_checks(params)
+    firsts = first_copies(parsed).withColumns(
+        {k: v for k, v in checks.items() if k in ROW_ERROR_CHECKS or columns is None
+         or k == "invalid_contract_status" and "contract_status" in carried})
     firsts = flag_outliers(firsts, stats, params)
     return firsts.where(~_any_error(ROW_ERROR_CHECKS + ["extreme_unit_price_outlier"]))
 
 
-def clean_ledger(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """The clean ledger L: one row per kept line id, in ``CLEAN_COLUMNS``."""
-    kept = repair_labels(surviving_first_copies(raw, params))
-    return derive_columns(kept).select(*CLEAN_COLUMNS)
+def clean_ledger(raw: DataFrame, params: Params = DEFAULT, columns: list[str] | None = None) -> DataFrame:
+    """The clean ledger L: one row per kept line id, in ``CLEAN_COLUMNS``,
+    or only ``columns`` of it (reading only what those need)."""
+    kept = surviving_first_copies(raw, params, columns)
+    if "contract_status" in kept.columns:
+        kept = repair_labels(kept)
+    wanted = CLEAN_COLUMNS if columns is None else columns
+    derive = {k: v for k, v in _derivations().items() if k in wanted}
+    return kept.withColumns(derive).select(*wanted)
 
 
 def _check_counts(raw: DataFrame, params: Params) -> DataFrame:

@@ -86,40 +86,45 @@ def quality_checks_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- spend
+def _ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Only ``columns`` of the clean ledger, so the scan reads only what they need."""
+    return quality.clean_ledger(_raw(spark, data_dir), columns=list(columns))
+
+
 def spend_kpis(spark, data_dir):
     return spend.spend_kpis(_analysis(spark, data_dir, False).L)
 
 
 def spend_by_supplier(spark, data_dir):
-    return spend.spend_by_supplier(_analysis(spark, data_dir, False).L)
+    return spend.spend_by_supplier(_ledger(spark, data_dir, "supplier_id", "supplier_name", "category", "line_spend"))
 
 
 def spend_by_category(spark, data_dir):
-    return spend.spend_by_category(_analysis(spark, data_dir, False).L)
+    return spend.spend_by_category(_ledger(spark, data_dir, "category", "line_spend"))
 
 
 def spend_by_business_unit(spark, data_dir):
-    return spend.spend_by_business_unit(_analysis(spark, data_dir, False).L)
+    return spend.spend_by_business_unit(_ledger(spark, data_dir, "business_unit", "line_spend"))
 
 
 def spend_by_country(spark, data_dir):
-    return spend.spend_by_country(_analysis(spark, data_dir, False).L)
+    return spend.spend_by_country(_ledger(spark, data_dir, "supplier_country", "line_spend"))
 
 
 def spend_by_item(spark, data_dir):
-    return spend.spend_by_item(_analysis(spark, data_dir, False).L)
+    return spend.spend_by_item(_ledger(spark, data_dir, "category", "item", "line_spend"))
 
 
 def spend_monthly(spark, data_dir):
-    return spend.spend_monthly(_analysis(spark, data_dir, False).L)
+    return spend.spend_monthly(_ledger(spark, data_dir, "order_month", "line_spend"))
 
 
 def spend_quarterly(spark, data_dir):
-    return spend.spend_quarterly(_analysis(spark, data_dir, False).L)
+    return spend.spend_quarterly(_ledger(spark, data_dir, "order_quarter", "line_spend"))
 
 
 def spend_monthly_by_category(spark, data_dir):
-    return spend.spend_monthly_by_category(_analysis(spark, data_dir, False).L)
+    return spend.spend_monthly_by_category(_ledger(spark, data_dir, "order_month", "category", "line_spend"))
 
 
 def pareto_supplier(spark, data_dir):
@@ -135,7 +140,7 @@ def pareto_business_unit(spark, data_dir):
 
 
 def category_supplier_concentration(spark, data_dir):
-    return spend.category_supplier_concentration(_analysis(spark, data_dir, False).L)
+    return spend.category_supplier_concentration(_ledger(spark, data_dir, "category", "supplier_id", "line_spend"))
 
 
 def concentration_kpis(spark, data_dir):
@@ -143,7 +148,7 @@ def concentration_kpis(spark, data_dir):
 
 
 def top_categories(spark, data_dir):
-    return reporting.top_categories(spend.spend_by_category(_analysis(spark, data_dir, False).L))
+    return reporting.top_categories(spend.spend_by_category(_ledger(spark, data_dir, "category", "line_spend")))
 
 
 # ---------------------------------------------------------------- benchmarking
@@ -201,7 +206,8 @@ def compliance_by_category(spark, data_dir):
 
 
 def compliance_by_business_unit(spark, data_dir):
-    return compliance.compliance_by_business_unit(_analysis(spark, data_dir, False).L)
+    return compliance.compliance_by_business_unit(
+        _ledger(spark, data_dir, "business_unit", "contract_status", "line_spend"))
 
 
 def compliance_kpis(spark, data_dir):
@@ -392,7 +398,7 @@ def dim_category(spark, data_dir):
 
 
 def dim_business_unit(spark, data_dir):
-    return star.dim_business_unit(_analysis(spark, data_dir, False).L)
+    return star.dim_business_unit(_ledger(spark, data_dir, "business_unit", "supplier_id", "line_spend"))
 
 
 def dim_date(spark, data_dir):

@@ -126,9 +126,11 @@ def as_ledger(df: DataFrame) -> DataFrame:
     types = dict(df.dtypes)
     cols = {}
     for c in DATE_COLUMNS:
-        cols[c] = F.col(c) if types.get(c) == "date" else parse_date(F.col(c).cast("string"))
+        if c in types:
+            cols[c] = F.col(c) if types[c] == "date" else parse_date(F.col(c).cast("string"))
     for c in ("quantity", "unit_price", "line_spend"):
-        cols[c] = _nan_to_null(c)
+        if c in types:
+            cols[c] = _nan_to_null(c)
     return df.withColumns(cols)
 
 
