@@ -9,6 +9,7 @@ fresh private folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,21 +32,23 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spend
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, creating a private one only
-    for a local-mode session that has none."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    Only a local-mode session without one gets a private folder; a cluster
+    session must name shared storage in ``spark.checkpoint.dir``.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spendlens-ckpt-"))
-        return sc.getCheckpointDir()
-    return None
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares")
+        configured = tempfile.mkdtemp(prefix="spendlens-ckpt-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -53,22 +56,13 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
     This computes the plan once, survives executor loss (the files are on
     shared storage) and gives later stages a short plan with column pruning
-    and filter pushdown.  Without a checkpoint folder the plan is returned
-    unchanged.
+    and filter pushdown.
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        return df
-    path = shared_output_dir(spark, f"spendlens-{name}")
+    path = shared_output_dir(df.sparkSession, f"spendlens-{name}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shared_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for job output under the shared checkpoint folder."""
-    import uuid
-
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
