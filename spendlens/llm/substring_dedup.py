@@ -6,8 +6,9 @@ first: a window can only repeat if every symbol that it alone determines occurs
 in another document too.  That leaves few windows of fresh text.  The rest are
 compared by themselves and decide.
 
-Symbols and windows travel as packed lists, cut by the key range of the task
-that compares them.  Answers return to buckets of documents.
+Texts are stored once in compressed packs.  Symbols and windows travel as lists,
+cut by the key range of the task that compares them, and answers return to the
+packs.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +29,27 @@ from spendlens.session import cut_lineage
 
 WINDOW = 13
 ROUNDS = 3
-BUCKET_ROWS = 2_000
 
-_SENT = "owner int, keys array<long>, docs array<long>"
-_ANSWER = "bucket int, tags array<long>"
+_SENT = "pack long, owner int, keys array<long>, docs array<long>"
+_ANSWER = "pack long, tags array<long>"
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per few megabytes of documents."""
+    name = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for piece in pieces(batch):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, piece.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(piece)
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([sink.getvalue().to_pybytes()])], ["pack", "texts"])
+            name += 1
+
+
+def _unpack(packs: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for name, texts in zip(packs["pack"], packs["texts"]):
+        with pa.ipc.open_stream(texts.as_buffer()) as stream:
+            yield name.as_py(), stream.read_next_batch()
 
 
 def _tags(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -42,7 +62,7 @@ def _lists(items: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(items).view(np.int64)))
 
 
-def _parcels(keys: np.ndarray, docs: np.ndarray, owners: int) -> Iterator[pa.RecordBatch]:
+def _parcels(pack: int, keys: np.ndarray, docs: np.ndarray, owners: int) -> Iterator[pa.RecordBatch]:
     """Distinct (key, document) pairs, a row per owner; a document's keys stay together."""
     _, one = np.unique(_tags(keys, docs), return_index=True)
     one.sort()
@@ -52,18 +72,18 @@ def _parcels(keys: np.ndarray, docs: np.ndarray, owners: int) -> Iterator[pa.Rec
     names, starts = np.unique(owner[order], return_index=True)
     if len(names):
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names), _lists(np.split(keys[order], starts[1:])), _lists(np.split(docs[order], starts[1:]))],
-            ["owner", "keys", "docs"])
+            [pa.array(np.full(len(names), pack)), pa.array(names), _lists(np.split(keys[order], starts[1:])),
+             _lists(np.split(docs[order], starts[1:]))], ["pack", "owner", "keys", "docs"])
 
 
 def _symbols(owners: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
+            for pack, piece in _unpack(batch):
                 words = split_words(*utf8(piece.column("text")))
                 symbols, useful = _within_window(words)
                 doc = np.searchsorted(words.first, symbols.start[useful], "right") - 1
-                yield from _parcels(symbols.name[useful], piece.column("doc").to_numpy()[doc], owners)
+                yield from _parcels(pack, symbols.name[useful], piece.column("doc").to_numpy()[doc], owners)
 
     return run
 
@@ -74,25 +94,25 @@ def _within_window(words):
     return symbols, (symbols.high - symbols.low <= WINDOW) & (symbols.end - symbols.start > 1)
 
 
-def _holders(buckets: int, earlier: bool):
+def _holders(earlier: bool):
     """Answer which (key, document) pairs have the key in another document, or in one with a smaller id."""
 
     def run(sent: pa.Table) -> pa.Table:
         keys, docs = (np.concatenate([c.values.to_numpy()[c.offsets[0].as_py():c.offsets[-1].as_py()]
                                       for c in sent[name].chunks]) for name in ("keys", "docs"))
+        packs = np.repeat(sent["pack"].to_numpy(), pc.list_value_length(sent["keys"]).to_numpy())
         order = np.lexsort((docs, keys))
-        keys, docs = keys[order], docs[order]
+        keys, docs, packs = keys[order], docs[order], packs[order]
         starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
         sizes = np.diff(np.append(starts, len(keys)))
         other = docs[starts] if earlier else docs[starts + sizes - 1]
         found = docs > np.repeat(docs[starts], sizes) if earlier else np.repeat(docs[starts] < other, sizes)
-        bucket = docs[found] % buckets
-        order = np.argsort(bucket, kind="stable")
-        names, starts = np.unique(bucket[order], return_index=True)
+        order = np.argsort(packs[found], kind="stable")
+        names, starts = np.unique(packs[found][order], return_index=True)
         if not len(names):
-            return pa.table({"bucket": pa.array([], pa.int32()), "tags": pa.array([], pa.list_(pa.int64()))})
+            return pa.table({"pack": pa.array([], pa.int64()), "tags": pa.array([], pa.list_(pa.int64()))})
         tags = _tags(keys[found].view(np.uint64), docs[found])[order]
-        return pa.table({"bucket": pa.array(names, pa.int32()), "tags": _lists(np.split(tags, starts[1:]))})
+        return pa.table({"pack": pa.array(names), "tags": _lists(np.split(tags, starts[1:]))})
 
     return run
 
@@ -117,34 +137,32 @@ def _answers(answers: pa.Table) -> np.ndarray:
 
 
 def _candidates(owners: int):
-    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(packs: pa.Table, answers: pa.Table) -> pa.Table:
         shared, out = _answers(answers), []
-        for batch in texts.combine_chunks().to_batches():
-            for piece in pieces(batch):
-                words, keys, at, doc = _windows(piece)
-                symbols, useful = _within_window(words)
-                owner = piece.column("doc").to_numpy()[np.searchsorted(words.first, symbols.start[useful], "right") - 1]
-                fresh = np.flatnonzero(useful)[~np.isin(_tags(symbols.name[useful], owner), shared)]
-                spoiled = _covered(np.maximum(0, symbols.high[fresh] - WINDOW), symbols.low[fresh] + 1, len(words.hashes))
-                out += _parcels(keys[~spoiled[at]], doc[~spoiled[at]], owners)
-        schema = pa.schema([("owner", pa.int32()), ("keys", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64()))])
+        for pack, piece in _unpack(packs):
+            words, keys, at, doc = _windows(piece)
+            symbols, useful = _within_window(words)
+            owner = piece.column("doc").to_numpy()[np.searchsorted(words.first, symbols.start[useful], "right") - 1]
+            fresh = np.flatnonzero(useful)[~np.isin(_tags(symbols.name[useful], owner), shared)]
+            spoiled = _covered(np.maximum(0, symbols.high[fresh] - WINDOW), symbols.low[fresh] + 1, len(words.hashes))
+            out += _parcels(pack, keys[~spoiled[at]], doc[~spoiled[at]], owners)
+        schema = pa.schema([("pack", pa.int64()), ("owner", pa.int32()), ("keys", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64()))])
         return pa.Table.from_batches([b.cast(schema) for b in out], schema)
 
     return run
 
 
-def _cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
+def _cut(packs: pa.Table, answers: pa.Table) -> pa.Table:
     repeated, docs, counts, removed, kept = _answers(answers), [], [], [], []
-    for batch in texts.combine_chunks().to_batches():
-        for piece in pieces(batch):
-            words, keys, at, doc = _windows(piece)
-            again = at[np.isin(_tags(keys, doc), repeated)]
-            gone = _covered(again, again + WINDOW, len(words.hashes))
-            docs += piece.column("doc").to_pylist()
-            for text, a, b in zip(piece.column("text").to_pylist(), words.first, words.first[1:]):
-                counts.append(b - a)
-                removed.append(np.count_nonzero(gone[a:b]))
-                kept.append(b" ".join(compress((text or "").encode().split(), ~gone[a:b])).decode())
+    for _, piece in _unpack(packs):
+        words, keys, at, doc = _windows(piece)
+        again = at[np.isin(_tags(keys, doc), repeated)]
+        gone = _covered(again, again + WINDOW, len(words.hashes))
+        docs += piece.column("doc").to_pylist()
+        for text, a, b in zip(piece.column("text").to_pylist(), words.first, words.first[1:]):
+            counts.append(b - a)
+            removed.append(np.count_nonzero(gone[a:b]))
+            kept.append(b" ".join(compress((text or "").encode().split(), ~gone[a:b])).decode())
     return pa.table({"doc": pa.array(docs, pa.int64()), "n_words": pa.array(counts, pa.int64()),
                      "n_removed": pa.array(removed, pa.int64()), "text": pa.array(kept, pa.string())})
 
@@ -161,10 +179,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    buckets = -(-rows.count() // BUCKET_ROWS) | 1
-    texts = rows.withColumn("bucket", F.pmod("doc", F.lit(buckets)).cast("int")).groupBy("bucket")
-    shared = rows.mapInArrow(_symbols(owners), _SENT).groupBy("owner").applyInArrow(_holders(buckets, False), _ANSWER)
-    suspects = texts.cogroup(shared.groupBy("bucket")).applyInArrow(_candidates(owners), _SENT)
-    repeated = cut_lineage(suspects.groupBy("owner").applyInArrow(_holders(buckets, True), _ANSWER), "repeats")
-    return (texts.cogroup(repeated.groupBy("bucket"))
+    packs = cut_lineage(rows.mapInArrow(_pack, "pack long, texts binary"), "packs")
+    shared = packs.mapInArrow(_symbols(owners), _SENT).groupBy("owner").applyInArrow(_holders(False), _ANSWER)
+    suspects = packs.groupBy("pack").cogroup(shared.groupBy("pack")).applyInArrow(_candidates(owners), _SENT)
+    repeated = cut_lineage(suspects.groupBy("owner").applyInArrow(_holders(True), _ANSWER), "repeats")
+    return (packs.groupBy("pack").cogroup(repeated.groupBy("pack"))
             .applyInArrow(_cut, "doc long, n_words long, n_removed long, text string").withColumnRenamed("doc", key))
