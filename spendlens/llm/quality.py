@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm import boosting
-from spendlens.llm.words import hash_ranges, pieces, split_words, utf8, windows
+from spendlens.llm.words import pieces, split_words, utf8, windows
 
 SAMPLE = 20_000
 KEEP_FROM = 0.5
@@ -53,17 +53,14 @@ def measure(text: pa.Array) -> dict[str, np.ndarray]:
     }
     for name in ("n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_twins"):
         out[name] = np.zeros(len(offsets) - 1, np.int64)
-    breaks = np.flatnonzero(data == 10)
+    body = memoryview(data)
     for i, (a, b) in enumerate(zip(words.first, words.first[1:])):
         if a == b:
             continue
         own = words.hashes[a:b]
-        inner = breaks[np.searchsorted(breaks, offsets[i]):np.searchsorted(breaks, offsets[i + 1])]
-        starts, ends = np.concatenate([[offsets[i]], inner + 1]), np.concatenate([inner, [offsets[i + 1]]])
-        has_word = np.searchsorted(words.start[a:b], ends) > np.searchsorted(words.start[a:b], starts)
-        lines = hash_ranges(data[offsets[i]:offsets[i + 1]], starts[has_word] - offsets[i], ends[has_word] - offsets[i])
+        lines = [x for x in bytes(body[offsets[i]:offsets[i + 1]]).split(b"\n") if x.strip()]
         out["n_lines"][i] = len(lines)
-        out["n_dup_lines"][i] = len(lines) - len(np.unique(lines))
+        out["n_dup_lines"][i] = len(lines) - len(set(lines))
         out["n_distinct_words"][i] = len(np.unique(own))
         out["n_twins"][i] = np.count_nonzero(own[1:] == own[:-1])
         runs = windows(own, REPEAT_WORDS)
