@@ -24,7 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 64
-SHARD_WORDS = 5_000_000
+SHARD_WORDS = 500_000
 
 
 def apportion(votes: Sequence[float], seats: int, most: Sequence[int]) -> list[int]:
