@@ -695,15 +695,12 @@ FROM clean WHERE order_month IS NOT NULL GROUP BY order_month
 
 
 def _sql_layer(stmt: str) -> str:
-    body = (stmt.replace("{pos}", "clean").replace("PERCENTILE(unit_price, 0.25)", "quantile_cont(unit_price, 0.25)")
-            .replace("MEDIAN(", "quantile_cont(").replace("quantile_cont(unit_price)", "quantile_cont(unit_price, 0.5)"))
-    body = body.strip()
-    if body.upper().startswith("WITH "):
-        return "WITH " + LEDGER_CTES + body[5:]
-    return _q(body)
+    body = stmt.replace("{pos}", "clean").strip()
+    return "WITH " + LEDGER_CTES + body[5:] if body.upper().startswith("WITH ") else _q(body)
 
 
-SQL_LAYER = {name: _sql_layer(stmt) for name, stmt in SQL_ANALYSES.items()}
+# Statements that read the clean ledger alone run as they are; those over peer prices have tests with worked results.
+SQL_LAYER = {name: _sql_layer(stmt) for name, stmt in SQL_ANALYSES.items() if "{peer_" not in stmt}
 
 ORACLE_SQL = {
     "ledger_ingest_clean": LEDGER_INGEST_CLEAN,

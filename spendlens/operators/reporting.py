@@ -64,18 +64,15 @@ def top_opportunities(register: DataFrame, n: int = 20) -> DataFrame:
 def opportunity_matrix(register: DataFrame, n: int = 18) -> DataFrame:
     """Gap per (top supplier, category), zero-filled, in long form.
 
-    The top-n suppliers come from a global top-k; their rows are pivoted
-    by category (at most the category count of columns) and melted back.
+    The top-n suppliers are paired with every category that any of them has.
     """
     totals = register.groupBy("supplier_name").agg(F.sum(money("gross_gap")).alias("_g"))
     top = totals.orderBy(F.col("_g").desc(), F.col("supplier_name").asc()).limit(n).select("supplier_name")
-    rows = register.join(top, "supplier_name", "left_semi")
-    wide = rows.groupBy("supplier_name").pivot("category").agg(F.sum(money("gross_gap")).cast("double"))
-    cats = [c for c in wide.columns if c != "supplier_name"]
-    if not cats:
-        return rows.select("supplier_name", "category", F.col("gross_gap"))
-    filled = wide.fillna(0.0, subset=cats)
-    return filled.unpivot(["supplier_name"], [F.col(f"`{c}`") for c in cats], "category", "gross_gap")
+    gaps = (register.join(top, "supplier_name", "left_semi").groupBy("supplier_name", "category")
+            .agg(F.sum(money("gross_gap")).cast("double").alias("gross_gap")))
+    categories = gaps.agg(F.collect_set("category")).scalar()
+    pairs = top.withColumn("_all", categories).select("supplier_name", F.explode("_all").alias("category"))
+    return pairs.join(gaps, ["supplier_name", "category"], "left").fillna(0.0, subset=["gross_gap"])
 
 
 def spend_by_risk_band(risk: DataFrame) -> DataFrame:

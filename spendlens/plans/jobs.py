@@ -385,24 +385,34 @@ def build_star(a: LedgerAnalysis) -> star.StarSchema:
     )
 
 
+def _publish(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a table of the star schema and return what was written."""
+    out = f"{shared_output_dir(spark, 'star-schema')}/{name}"
+    sinks.write_table(table, out)
+    return spark.read.parquet(out)
+
+
 def fact_po_lines(spark, data_dir):
-    return star.fact_po_lines(_analysis(spark, data_dir, False).L)
+    return _publish(spark, star.fact_po_lines(_analysis(spark, data_dir, False).L), "fact_po_lines")
 
 
 def dim_supplier(spark, data_dir):
-    return build_star(_analysis(spark, data_dir)).supplier
+    return _publish(spark, build_star(_analysis(spark, data_dir)).supplier, "dim_supplier")
 
 
 def dim_category(spark, data_dir):
-    return build_star(_analysis(spark, data_dir)).category
+    a = _analysis(spark, data_dir)
+    dispersion = benchmark.category_price_dispersion(a.reference, a.item_premium)
+    return _publish(spark, star.dim_category(a.L, dispersion), "dim_category")
 
 
 def dim_business_unit(spark, data_dir):
-    return star.dim_business_unit(_ledger(spark, data_dir, "business_unit", "supplier_id", "line_spend"))
+    ledger = _ledger(spark, data_dir, "business_unit", "supplier_id", "line_spend")
+    return _publish(spark, star.dim_business_unit(ledger), "dim_business_unit")
 
 
 def dim_date(spark, data_dir):
-    return star.dim_date(_analysis(spark, data_dir).L)
+    return _publish(spark, star.dim_date(_ledger(spark, data_dir, "order_date")), "dim_date")
 
 
 def star_measures(spark, data_dir):
@@ -537,41 +547,41 @@ def full_analysis_run(spark, data_dir):
 
 
 # ---------------------------------------------------------------- streams
-def _landing(data_dir: str) -> tuple[str, str | None]:
-    import os
+def _landing(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """The folder that lines land in, and a name filter where the ledger is one file in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/po_lines.parquet")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (str(path), None) if store.getFileStatus(path).isDirectory() else (data_dir, "po_lines.parquet")
 
-    if os.path.isdir(os.path.join(data_dir, "po_lines.parquet")):
-        return os.path.join(data_dir, "po_lines.parquet"), None
-    return data_dir, "po_lines.parquet"
 
+def _stream_landed(spark: SparkSession, data_dir: str, out: str) -> str:
+    landing, glob = _landing(spark, data_dir)
+    table = f"{out}/landed"
+    ledger_stream.stream_clean_ledger(spark, landing, table, f"{out}/_checkpoints/landed", glob=glob).awaitTermination()
+    return table
 
-def _stream_clean(spark, data_dir, out):
-    landing, glob = _landing(data_dir)
-    q = ledger_stream.stream_clean_ledger(spark, landing, f"{out}/clean_ledger", f"{out}/_checkpoints/clean",
-                                          glob=glob)
-    q.awaitTermination()
-    return f"{out}/clean_ledger"
 
+def ledger_stream_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Take in what has landed since the last run on ``out``, and return the clean ledger.
 
-def ledger_stream_append(spark, data_dir):
-    out = shared_output_dir(spark, "ledger-stream")
-    return spark.read.parquet(_stream_clean(spark, data_dir, out)).select(*quality.CLEAN_COLUMNS)
+    ``out`` holds the log table and the stream's checkpoint; without it the run starts afresh.
+    """
+    return ledger_stream.current_ledger(spark, _stream_landed(spark, data_dir, out or shared_output_dir(spark, "ledger-stream")))
 
 
-def _stream_rollup(spark, data_dir, name, rollup):
-    out = shared_output_dir(spark, name)
-    table = _stream_clean(spark, data_dir, out)
-    q = ledger_stream.stream_rollup(spark, table, f"{out}/{name}", f"{out}/_checkpoints/{name}", rollup)
-    q.awaitTermination()
+def _stream_rollup(spark, data_dir, name, rollup, out):
+    out = out or shared_output_dir(spark, name)
+    table = _stream_landed(spark, data_dir, out)
+    ledger_stream.stream_rollup(spark, table, f"{out}/{name}", f"{out}/_checkpoints/{name}", rollup).awaitTermination()
     return spark.read.parquet(f"{out}/{name}")
 
 
-def monthly_spend_stream(spark, data_dir):
-    return _stream_rollup(spark, data_dir, "monthly_spend", ledger_stream.monthly_spend_rollup)
+def monthly_spend_stream(spark, data_dir, out=None):
+    return _stream_rollup(spark, data_dir, "monthly_spend", ledger_stream.monthly_spend_rollup, out)
 
 
-def supplier_delivery_stream(spark, data_dir):
-    return _stream_rollup(spark, data_dir, "supplier_delivery", ledger_stream.supplier_delivery_rollup)
+def supplier_delivery_stream(spark, data_dir, out=None):
+    return _stream_rollup(spark, data_dir, "supplier_delivery", ledger_stream.supplier_delivery_rollup, out)
 
 
 def approx_distinct_counts(spark, data_dir):

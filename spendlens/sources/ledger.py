@@ -66,7 +66,7 @@ def _conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{what} lacks columns {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, what: str, fmt: str | None) -> DataFrame:
@@ -82,6 +82,7 @@ def read_raw_ledger(spark: SparkSession, path: str, fmt: str | None = None) -> D
 
     A CSV extract without the landing columns gets them as nulls; those are
     needed only by the duplicate checks, which then fall back to file order.
+    A number that cannot be read becomes null and fails the checks as missing.
     """
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     if fmt == "csv":

@@ -1,62 +1,43 @@
-"""Continuous cleaning of the landing feed and rollups over the result.
-
-``stream_clean_ledger`` reads landed ledger files as a stream and appends,
-for each ``po_line_id``, its first landed copy when it passes the row-level
-error checks.  Which line ids were already decided is kept in the state
-store (keyed by line id), so later copies are never appended however late
-they land; the file sink's commit log and the checkpoint make a restart
-resume without loss or duplicates.  The item price-outlier check needs the
-whole ledger and is not applied on the stream.
-
-Copies of a line id are assumed to land in ``record_seq`` order across
-micro-batches, as the feed assigns sequence numbers on landing; within a
-micro-batch the smallest ``record_seq`` wins.
-
-The rollups read the clean table as a stream and keep one aggregate row
-per month or supplier with no watermark, so rows that land months late
-still update their month.
+"""Continuous intake of the landing feed, and results that stay current with it.
+
+``stream_clean_ledger`` appends landed rows to a log table with the file sink,
+which with its checkpoint neither loses nor repeats a row over restarts.
+``current_ledger`` reads the clean ledger from that log: of each line id only
+the copy with the smallest ``record_seq`` counts, and it stays if it passes the
+row-level error checks.  A smaller number that arrives later therefore corrects
+the ledger, however the feed was cut into batches, and no state grows with the
+number of lines.  The item price-outlier check needs the whole ledger and is not
+applied.
+
+The rollups are computed again from the current ledger whenever rows arrived.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendlens.functions import ratio, sum_money
-from spendlens.operators.quality import CLEAN_COLUMNS, ROW_ERROR_CHECKS, derive_columns, repair_labels, row_checks
+from spendlens.operators.quality import (
+    CLEAN_COLUMNS,
+    LEDGER_COLUMNS,
+    ROW_ERROR_CHECKS,
+    derive_columns,
+    first_copies,
+    repair_labels,
+    row_checks,
+)
 from spendlens.sources.ledger import RAW_SCHEMA, as_ledger
 
-_STATE_SCHEMA = "first_seq long"
-
-
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    first = rows.loc[[rows["record_seq"].idxmin()]]
-    state.update((int(first["record_seq"].iloc[0]),))
-    yield first
-
-
-def first_copies_stream(raw_stream: DataFrame) -> DataFrame:
-    """Keep the first landed copy of every line id across micro-batches."""
-    return raw_stream.groupBy("po_line_id").applyInPandasWithState(
-        _first_copy, outputStructType=RAW_SCHEMA, stateStructType=_STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
-
-def clean_stream(raw_stream: DataFrame) -> DataFrame:
-    """First copies passing the row-level error checks, as clean ledger rows."""
-    firsts = as_ledger(first_copies_stream(raw_stream))
+def current_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean ledger as the log table in ``table_dir`` has it now."""
+    landed = as_ledger(spark.read.schema(RAW_SCHEMA).parquet(table_dir)).select(*LEDGER_COLUMNS, "record_seq")
     checks = row_checks()
     bad = F.lit(False)
     for c in ROW_ERROR_CHECKS:
         bad = bad | checks[c]
-    return derive_columns(repair_labels(firsts.where(~bad))).select(*CLEAN_COLUMNS)
+    return derive_columns(repair_labels(first_copies(landed).where(~bad))).select(*CLEAN_COLUMNS)
 
 
 def read_landing(spark: SparkSession, landing_dir: str, glob: str | None = None,
@@ -73,20 +54,14 @@ def read_landing(spark: SparkSession, landing_dir: str, glob: str | None = None,
 def stream_clean_ledger(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
                         glob: str | None = None, max_files_per_trigger: int | None = None,
                         available_now: bool = True):
-    """Start the append stream from ``landing_dir`` into the clean table."""
-    q = (clean_stream(read_landing(spark, landing_dir, glob, max_files_per_trigger))
+    """Start the append stream from ``landing_dir`` into the log table."""
+    q = (read_landing(spark, landing_dir, glob, max_files_per_trigger)
          .writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start(table_dir)
 
 
-def _overwrite_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def monthly_spend_rollup(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("order_month").isNotNull()).groupBy("order_month").agg(
         sum_money("line_spend").alias("spend"), F.count(F.lit(1)).alias("lines"))
@@ -103,14 +78,14 @@ def supplier_delivery_rollup(clean: DataFrame) -> DataFrame:
 
 def stream_rollup(spark: SparkSession, table_dir: str, out_dir: str, checkpoint: str, rollup,
                   available_now: bool = True):
-    """Keep ``rollup`` of the clean table current in ``out_dir``.
+    """Keep ``rollup`` of the current ledger up to date in ``out_dir``.
 
-    The aggregate state holds one row per group; each trigger rewrites the
-    complete result, which is idempotent when a batch is replayed.
+    Each trigger with new rows rewrites the result, so a replayed batch does no harm.
     """
-    schema = spark.read.parquet(table_dir).schema
-    agg = rollup(spark.readStream.schema(schema).parquet(table_dir))
-    q = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(out_dir))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        rollup(current_ledger(batch.sparkSession, table_dir)).write.mode("overwrite").parquet(out_dir)
+
+    q = (read_landing(spark, table_dir).writeStream.foreachBatch(refresh)
          .option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()

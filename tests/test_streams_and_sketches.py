@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators import benchmark, quality, scenarios
+from spendlens.plans import jobs
 from spendlens.plans.analysis import LedgerAnalysis
 from spendlens.sources.ledger import read_raw_ledger
 from spendlens.streaming import ledger_stream
@@ -50,7 +51,7 @@ def test_stream_append_survives_restart(spark, data_root):
         parts[i].coalesce(1).write.parquet(f"{landing}/part{i}")
     q = ledger_stream.stream_clean_ledger(spark, f"{landing}/*", table, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
-    got = spark.read.parquet(table).select(*quality.CLEAN_COLUMNS)
+    got = ledger_stream.current_ledger(spark, table)
     expected = _expected_stream(raw)
     assert got.count() == expected.count()
     assert got.select("po_line_id").distinct().count() == got.count()
@@ -65,6 +66,20 @@ def test_stream_append_survives_restart(spark, data_root):
     assert months.count() == ledger_stream.monthly_spend_rollup(expected).count()
 
 
+def test_stream_job_resumes_and_a_smaller_number_corrects(spark, data_root):
+    """Part files under a file:// address; the first copy to arrive is not the first that landed."""
+    raw = read_raw_ledger(spark, os.path.join(_odd(data_root), "po_lines.parquet"))
+    row = raw.where("quantity > 0 and unit_price > 0 and supplier_id is not null and delivery_date >= order_date").limit(1)
+    work = tempfile.mkdtemp(prefix="spendlens-stream-")
+    for i, (seq, quantity) in enumerate([(9, 5.0), (3, 7.0), (4, 8.0)]):
+        copy = row.withColumns({"record_seq": F.lit(seq).cast("long"), "quantity": F.lit(quantity)})
+        copy.write.mode("append").parquet(f"{work}/in/po_lines.parquet")
+        got = jobs.ledger_stream_append(spark, f"file://{work}/in", f"{work}/out").collect()
+        assert [(r.record_seq, r.quantity) for r in got] == [[(9, 5.0)], [(3, 7.0)], [(3, 7.0)]][i]
+    months = jobs.monthly_spend_stream(spark, f"file://{work}/in", f"{work}/out").collect()
+    assert [(r.lines, r.spend) for r in months] == [(1, pytest.approx(7.0 * got[0].unit_price))]
+
+
 def test_approx_quantiles_within_rank_error(spark, data_root):
     a = LedgerAnalysis.from_dir(spark, _odd(data_root), materialize=False)
     approx = benchmark.approx_peer_group_quantiles(a.Lt)
