@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import money, ratio, round_even, sum_money
 from spendlens.operators.benchmark import PEER, exact_quantiles
 from spendlens.params import DEFAULT, Params
+from spendlens.session import cut_lineage
 
 ON, OFF = "On-Contract", "Off-Contract"
 
@@ -26,8 +27,11 @@ MAVERICK_LINE_COLUMNS = [
 
 def maverick_line_detail(Lt: DataFrame, ocr: DataFrame) -> DataFrame:
     """Off-contract lines with an on-contract reference and the premium paid,
-    keeping the supplier name for the savings register."""
-    off = Lt.where(F.col("contract_status") == OFF).join(ocr, PEER)
+    keeping the supplier name for the savings register.
+
+    The references, a row per peer group, are stored first so that their
+    measured size decides how they meet the lines."""
+    off = Lt.where(F.col("contract_status") == OFF).join(cut_lineage(ocr, "contract-prices"), PEER)
     premium = F.greatest((F.col("unit_price") - F.col("on_contract_ref_price")) * F.col("quantity"),
                          F.lit(0.0))
     return off.select(*MAVERICK_LINE_COLUMNS[:-1], "supplier_name",

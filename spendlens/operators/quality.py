@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import ratio, round_even
 from spendlens.params import DEFAULT, Params
+from spendlens.session import cut_lineage
 from spendlens.sources.ledger import LEDGER_COLUMNS, as_ledger
 
 VALID_CONTRACT_STATUS = ["On-Contract", "Off-Contract"]
@@ -88,6 +89,8 @@ def item_price_stats(parsed: DataFrame) -> DataFrame:
     """Exact median and median absolute deviation of unit price per item.
 
     Over every raw row with a price, copies and negative prices included.
+    The result, a row per item, is stored: its measured size then lets the
+    join broadcast it, where a plan would shuffle the ledger by item.
     """
     counts = (parsed.where(F.col("unit_price").isNotNull())
               .groupBy("item", "unit_price").agg(F.count(F.lit(1)).alias("n")))
@@ -96,7 +99,7 @@ def item_price_stats(parsed: DataFrame) -> DataFrame:
     deviations = (counts.join(medians, "item")
                   .select("item", F.abs(F.col("unit_price") - F.col("item_median")).alias("dev"), "n"))
     mads = deviations.groupBy("item").agg(F.percentile("dev", F.lit(0.5), F.col("n")).alias("item_mad"))
-    return medians.join(mads, "item")
+    return cut_lineage(medians.join(mads, "item"), "item-prices")
 
 
 def flag_outliers(flagged: DataFrame, stats: DataFrame, params: Params = DEFAULT) -> DataFrame:

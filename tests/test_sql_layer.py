@@ -2,6 +2,7 @@
 
 import pytest
 
+from spendlens.operators.quality import clean_ledger
 from spendlens.operators.reporting import opportunity_matrix
 from spendlens.operators.sql_layer import run_sql_analysis
 from spendlens.sources.ledger import read_raw_ledger
@@ -62,3 +63,14 @@ def test_csv_with_a_malformed_number(spark, tmp_path):
     (tmp_path / "lines.csv").write_text("\n".join([",".join(names), *lines]))
     got = {r.po_line_id: r.quantity for r in read_raw_ledger(spark, str(tmp_path / "lines.csv")).collect()}
     assert got == {"L1": 3.0, "L2": None}
+
+
+def test_cleaning_does_not_shuffle_the_ledger_by_item(spark, data_root):
+    raw = read_raw_ledger(spark, f"{data_root}/sf0.01/po_lines.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        plan = clean_ledger(raw)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(po_line_id" in plan and "hashpartitioning(item" not in plan
