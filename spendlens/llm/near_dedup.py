@@ -12,7 +12,7 @@ rarest values, as few as must include one that a similar document enters too.
 A list first links its documents to one of them.  Only documents of lists that
 still hold several components are compared further, through lists of the
 rarest shingles of their full sets, where long lists are compared block by
-block and return no pair that fails the estimate.
+block and return only the pairs that join components.
 """
 
 from __future__ import annotations
@@ -35,10 +35,13 @@ SIMILAR_PERCENT = 85
 SKETCH = 16
 #: Of two sketches of ``SKETCH`` values, similar sets share at least this many (all but two in a million at the limit).
 SHARED = 6
-ESTIMATE = 256
+ESTIMATE = 1024
 #: Five standard deviations of an estimate from ``ESTIMATE`` values.
-SLACK = 0.12
+SLACK = 0.06
 BLOCK = 256
+#: Lists of up to this many documents give all their pairs.
+PAIRED = 4
+COLUMNS = 8192
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -100,20 +103,51 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _overlaps(sketches: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many values each sketch of ``i`` shares with each of ``j``, counted some columns at a time."""
+    owner = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
+    _, where, held = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+    column = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[where]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(i), len(j)), np.float32)
+    for start in range(0, int(column[-1]) + 1, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((len(sketches), COLUMNS), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        shared += holds[i] @ holds[j].T
+    return shared
+
+
 def _compare_blocks(rows: pa.Table) -> pa.Table:
-    """Pairs of documents, one of either block and of different components, that pass the estimate."""
+    """Pairs of documents, one of either block, that join the components they belong to.
+
+    Sets that fit into a sketch are compared exactly, others by an estimate.
+    Pairs that are surely similar are returned only as a spanning forest, so a
+    family of copies gives fewer pairs than it has members; pairs that the
+    estimate leaves open are returned if the forest does not join them.
+    """
     doc, component, first = (rows[c].to_numpy() for c in ("doc", "component", "is_first"))
     sketches = [np.asarray(x.values).view(np.uint64) for x in rows["sketch"]]
-    values, where = np.unique(np.concatenate(sketches), return_inverse=True)
-    holds = np.zeros((len(doc), len(values)), np.float32)
-    holds[np.repeat(np.arange(len(doc)), [len(s) for s in sketches]), where] = 1
     ends = np.array([_ends(s) for s in sketches])
     size = np.array([np.searchsorted(s, np.minimum(ends, e), "right") for s, e in zip(sketches, ends)])
     i = np.flatnonzero(first)
     j = np.flatnonzero(~first) if (~first).any() else i
-    good = _estimate(holds[i] @ holds[j].T, size[np.ix_(i, j)], size.T[np.ix_(i, j)])
-    x, y = np.nonzero((good >= SIMILAR_PERCENT / 100 - SLACK) & (component[i][:, None] != component[j]))
-    a, b = doc[i[x]], doc[j[y]]
+    shared = _overlaps(sketches, i, j)
+    union = size[np.ix_(i, j)] + size.T[np.ix_(i, j)] - shared
+    whole = np.array([len(s) < ESTIMATE for s in sketches])
+    slack = np.where(whole[i][:, None] & whole[j], 0, 100 * SLACK)
+    sure = 100 * shared >= (SIMILAR_PERCENT + slack) * union
+    label, a, b = np.unique(component, return_inverse=True)[1], [], []
+    for x, near in zip(i, sure):
+        near = j[near & (label[j] != label[x])]
+        if len(near):
+            joined, at = np.unique(label[near], return_index=True)
+            a += [x] * len(at)
+            b += list(near[at])
+            label[np.isin(label, joined)] = label[x]
+    x, y = np.nonzero(~sure & (100 * shared >= (SIMILAR_PERCENT - slack) * union) & (label[i][:, None] != label[j]))
+    a, b = doc[np.array([*a, *i[x]], int)], doc[np.array([*b, *j[y]], int)]
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
@@ -162,41 +196,61 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                        .mapInArrow(_full_sets, "doc long, shingles array<long>"), "shingle-sets")
     links = cut_lineage(_verified(paired.where("doc > a").select("a", F.col("doc").alias("b")).distinct(), sets), "links")
 
-    linked = connected_components(links).withColumnRenamed("node", "doc")
-    labelled = cut_lineage(lists.join(linked, "doc", "left").withColumn("component", F.coalesce("component", "doc")), "labelled")
-    links = links.unionByName(_further_links(labelled, sets))
     found = connected_components(links)
+    further = _shingle_lists(_labelled(lists, found), sets)
+    for across in (False, True):
+        links = cut_lineage(links.unionByName(_compare_lists(_labelled(further, found), sets, across)), "links")
+        found = connected_components(links)
     return (members.join(found, members["chosen"] == found["node"], "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "chosen", "doc").alias("component_id"))
             .withColumn("kept", F.col(key) == F.col("component_id")))
 
 
-def _further_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between components that meet in a list."""
-    open_lists = F.min("component") < F.max("component")
-    mixed = labelled.groupBy("value").agg(open_lists.alias("open"), F.count(F.lit(1)).alias("n")).where("open and n > 2")
-    docs = labelled.join(mixed, "value", "left_semi").select("doc", "component").distinct()
-    own = sets.join(docs, "doc")
-    shingles = own.select("doc", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
+def _labelled(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """List entries with the component of their document."""
+    return cut_lineage(lists.join(found.withColumnRenamed("node", "doc"), "doc", "left")
+                       .withColumn("component", F.coalesce("component", "doc")), "labelled")
+
+
+def _open_lists(labelled: DataFrame) -> DataFrame:
+    """The lists that hold several components, with their length ``n``."""
+    return (labelled.groupBy("value")
+            .agg(F.count(F.lit(1)).alias("n"), (F.min("component") < F.max("component")).alias("open"))
+            .where("open").drop("open"))
+
+
+def _shingle_lists(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Lists of the rarest shingles of documents whose components meet in a list of sketch values."""
+    docs = labelled.join(_open_lists(labelled).where("n > 2"), "value", "left_semi").select("doc").distinct()
+    shingles = sets.join(docs, "doc", "left_semi").select("doc", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
     fewest = F.ceil(F.col("size") * SIMILAR_PERCENT / 100)
-    rare = cut_lineage(_rarest(shingles, "size", F.col("size") - fewest + 1).join(docs, "doc"), "rare-shingles")
-    mixed = rare.groupBy("value").agg(open_lists.alias("open"), F.count(F.lit(1)).alias("n")).where("open")
-    rare = cut_lineage(rare.join(mixed, "value").select("value", "doc", "component", "n"), "open-lists")
+    return cut_lineage(_rarest(shingles, "size", F.col("size") - fewest + 1), "rare-shingles")
 
-    short = rare.where(F.col("n") <= BLOCK // 4)
-    other = short.select("value", F.col("doc").alias("b"), F.col("component").alias("_other"))
-    pairs = short.join(other, "value").where("doc < b and component <> _other").select(F.col("doc").alias("a"), "b")
 
+def _compare_lists(labelled: DataFrame, sets: DataFrame, across: bool) -> DataFrame:
+    """Links between components that meet in a list.
+
+    Long lists are cut into blocks.  Blocks are first compared within
+    themselves, which joins most families; ``across`` then compares different
+    blocks of the lists that are still open.
+    """
+    rows = labelled.join(_open_lists(labelled), "value")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-    spread = (rare.where(F.col("n") > BLOCK // 4)
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: other != F.col("_block")) if across else F.array("_block")
+    spread = (rows.where(F.col("n") > (BLOCK if across else PAIRED))
               .join(sets.select("doc", F.slice("shingles", 1, ESTIMATE).alias("sketch")), "doc")
-              .withColumns({"_block": block, "_other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+              .withColumn("_block", block).withColumn("_other", F.explode(others))
               .select("value", "doc", "component", "sketch", F.least("_block", "_other").alias("i"),
                       F.greatest("_block", "_other").alias("j"), (F.col("_block") <= F.col("_other")).alias("is_first")))
-    compared = spread.groupBy("value", "i", "j").applyInArrow(_compare_blocks, "a long, b long")
-    return _verified(pairs.unionByName(compared).distinct(), sets)
+    pairs = spread.groupBy("value", "i", "j").applyInArrow(_compare_blocks, "a long, b long")
+    if not across:
+        short = rows.where(F.col("n") <= PAIRED)
+        other = short.select("value", F.col("doc").alias("b"), F.col("component").alias("_other"))
+        pairs = pairs.unionByName(short.join(other, "value").where("doc < b and component <> _other")
+                                  .select(F.col("doc").alias("a"), "b"))
+    return _verified(pairs.distinct(), sets)
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
