@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import ratio, round_even
 from spendlens.params import DEFAULT, Params
 from spendlens.session import cut_lineage
-from spendlens.sources.ledger import LEDGER_COLUMNS, as_ledger
+from spendlens.sources.ledger import LANDING_COLUMNS, LEDGER_COLUMNS, as_ledger
 
 VALID_CONTRACT_STATUS = ["On-Contract", "Off-Contract"]
 VALID_QUALITY_OUTCOME = ["OK", "MINOR_DEFECT", "MAJOR_DEFECT", "REJECTED"]
@@ -188,13 +188,13 @@ def _carried(columns: list[str] | None) -> list[str]:
     """Raw columns to carry through the first-copy aggregate for ``columns``."""
     if columns is None:
         return LEDGER_COLUMNS + ["record_seq"]
-    unknown = [c for c in columns if c not in CLEAN_COLUMNS]
+    unknown = [c for c in columns if c not in CLEAN_COLUMNS + LANDING_COLUMNS]
     if unknown:
         raise ValueError(f"not clean ledger columns: {unknown}")
     need = set(CHECK_INPUTS)
     for c in columns:
         need |= set(DERIVED_INPUTS.get(c, [c]))
-    return [c for c in LEDGER_COLUMNS + ["record_seq"] if c in need]
+    return [c for c in LEDGER_COLUMNS + LANDING_COLUMNS if c in need]
 
 
 def surviving_first_copies(raw: DataFrame, params: Params = DEFAULT,
@@ -219,7 +219,8 @@ def surviving_first_copies(raw: DataFrame, params: Params = DEFAULT,
 
 def clean_ledger(raw: DataFrame, params: Params = DEFAULT, columns: list[str] | None = None) -> DataFrame:
     """The clean ledger L: one row per kept line id, in ``CLEAN_COLUMNS``,
-    or only ``columns`` of it (reading only what those need)."""
+    or only ``columns`` of it (reading only what those need), which may include
+    landing columns of the kept copy."""
     kept = surviving_first_copies(raw, params, columns)
     if "contract_status" in kept.columns:
         kept = repair_labels(kept)

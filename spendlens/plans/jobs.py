@@ -26,6 +26,7 @@ from spendlens.operators import (
     spend,
     sql_layer,
     star,
+    trends,
 )
 from spendlens.params import DEFAULT, Params
 from spendlens.plans.analysis import LedgerAnalysis
@@ -590,3 +591,36 @@ def approx_distinct_counts(spark, data_dir):
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("po_id", 0.01).alias("approx_pos"),
         F.approx_count_distinct("supplier_id", 0.01).alias("approx_suppliers"))
+
+
+# ---------------------------------------------------------------- trends
+def _tiered(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Only ``columns`` of the clean ledger, with the region tier."""
+    inputs = load_inputs(spark, data_dir)
+    L = quality.clean_ledger(inputs.raw, columns=["supplier_country", *columns])
+    return benchmark.add_region_tier(L, inputs.region_tiers)
+
+
+def supplier_spend_trend(spark, data_dir):
+    return trends.supplier_spend_trend(_ledger(spark, data_dir, "supplier_id", "supplier_name", "order_date", "line_spend"))
+
+
+def late_landing_backfill(spark, data_dir):
+    return trends.late_landing_backfill(_ledger(spark, data_dir, "order_date", "order_month", "line_spend", "loaded_at"))
+
+
+def item_price_trend(spark, data_dir):
+    return trends.item_price_trend(_tiered(spark, data_dir, "item", "order_quarter", "unit_price"))
+
+
+def spend_change_bridge(spark, data_dir):
+    return trends.spend_change_bridge(_tiered(spark, data_dir, "category", "item", "order_date", "quantity", "line_spend"))
+
+
+def realized_savings(spark, data_dir):
+    return trends.realized_savings(_analysis(spark, data_dir).Lt)
+
+
+def replacement_sources(spark, data_dir):
+    a = _analysis(spark, data_dir)
+    return trends.replacement_sources(a.Lt, a.recommendations)
