@@ -24,6 +24,7 @@ LEDGER_COLUMNS = [
 ]
 DATE_COLUMNS = ["order_date", "promised_date", "delivery_date"]
 LANDING_COLUMNS = ["record_seq", "batch_id", "loaded_at"]
+EXTRACT_COLUMNS = [*LEDGER_COLUMNS, "record_seq"]
 
 _STRING = T.StringType()
 _DOUBLE = T.DoubleType()
@@ -60,6 +61,7 @@ SCENARIO_SCHEMA = T.StructType([
 ])
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
@@ -96,6 +98,31 @@ def read_raw_ledger(spark: SparkSession, path: str, fmt: str | None = None) -> D
     return _read(spark, path, RAW_SCHEMA, "raw ledger", fmt)
 
 
+def _finite(c: str) -> Column:
+    """A number from plain decimal text; anything else, infinite values included, is null."""
+    value = F.when(F.col(c).rlike(_NUMBER), F.col(c).try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger from CSV files with a header, one row per record, whatever its fields hold.
+
+    Fields may be quoted and hold commas, doubled quotes and line breaks; text
+    keeps its outer spaces and empty text is null.  A date or number that
+    cannot be read is null, and ``bad_fields`` names its column.
+    """
+    text = (spark.read.options(header=True, multiLine=True, escape='"', quote='"', ignoreLeadingWhiteSpace=False,
+                               ignoreTrailingWhiteSpace=False, enforceSchema=False)
+            .schema(T.StructType([T.StructField(c, _STRING) for c in EXTRACT_COLUMNS])).csv(path))
+    text = text.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in EXTRACT_COLUMNS])
+    parsed = {c: parse_date(c) for c in DATE_COLUMNS}
+    parsed |= {c: _finite(c) for c in ("quantity", "unit_price", "line_spend")}
+    parsed["record_seq"] = F.when(F.col("record_seq").rlike(r"^[+-]?[0-9]+$"), F.col("record_seq").try_cast("long"))
+    bad = [F.when(F.col(c).isNotNull() & parsed[c].isNull(), F.lit(c)) for c in EXTRACT_COLUMNS if c in parsed]
+    return text.select(*[parsed.get(c, F.col(c)).alias(c) for c in EXTRACT_COLUMNS],
+                       F.array_compact(F.array(*bad)).alias("bad_fields"))
+
+
 def read_region_tiers(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, REGION_TIER_SCHEMA, "region tiers", None)
 
