@@ -15,24 +15,28 @@ from spendlens.params import DEFAULT, Params
 
 
 def spend_kpis(L: DataFrame) -> DataFrame:
-    """Headline totals, distinct counts and average PO, line and unit values."""
-    total = F.sum(money("line_spend"))
-    return L.agg(
-        total.cast("double").alias("total_spend"),
-        sum_money("quantity").alias("total_quantity"),
-        F.count(F.lit(1)).alias("po_line_count"),
-        F.count_distinct("po_id").alias("po_count"),
-        F.count_distinct("supplier_id").alias("supplier_count"),
-        F.count_distinct("category").alias("category_count"),
-        F.count_distinct("business_unit").alias("business_unit_count"),
-        F.count_distinct("supplier_country").alias("country_count"),
-        F.count_distinct("item").alias("item_count"),
-        ratio(F.sum(F.when(F.col("po_id").isNotNull(), money("line_spend"))),
-              F.count_distinct("po_id")).alias("avg_po_value"),
-        F.avg("line_spend").alias("avg_line_value"),
-        ratio(F.sum(money(F.col("unit_price") * F.col("quantity"))),
-              F.sum(money("quantity"))).alias("spend_weighted_avg_unit_price"),
-    )
+    """Headline totals, distinct counts and average PO, line and unit values.
+
+    Suppliers, items and the like are counted from their combinations, and
+    orders by themselves, so no line is copied once per distinct count.
+    """
+    dims = {"supplier_id": "supplier_count", "category": "category_count", "business_unit": "business_unit_count",
+            "supplier_country": "country_count", "item": "item_count"}
+    groups = L.groupBy(*dims).agg(
+        F.sum(money("line_spend")).alias("spend"), F.sum(money("quantity")).alias("quantity"), F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(F.col("po_id").isNotNull(), money("line_spend"))).alias("po_spend"),
+        F.sum(money(F.col("unit_price") * F.col("quantity"))).alias("priced"))
+    orders = L.where("po_id is not null").select("po_id").distinct().agg(F.count(F.lit(1))).scalar()
+    totals = groups.agg(
+        *[F.sum(c).alias(c) for c in ("spend", "quantity", "po_spend", "priced")],
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("po_line_count"),
+        *[F.count_distinct(c).alias(name) for c, name in dims.items()])
+    return totals.withColumn("po_count", orders).select(
+        F.col("spend").cast("double").alias("total_spend"), F.col("quantity").cast("double").alias("total_quantity"),
+        "po_line_count", "po_count", *dims.values(),
+        ratio("po_spend", "po_count").alias("avg_po_value"),
+        ratio("spend", "po_line_count").alias("avg_line_value"),
+        ratio("priced", "quantity").alias("spend_weighted_avg_unit_price"))
 
 
 def spend_by(L: DataFrame, *keys: str) -> DataFrame:

@@ -30,7 +30,7 @@ from spendlens.operators import (
 )
 from spendlens.params import DEFAULT, Params
 from spendlens.plans.analysis import LedgerAnalysis
-from spendlens.session import shared_output_dir
+from spendlens.session import cut_lineage, shared_output_dir
 from spendlens.sources import sinks
 from spendlens.sources.ledger import load_inputs
 from spendlens.streaming import ledger_stream
@@ -93,7 +93,9 @@ def _ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def spend_kpis(spark, data_dir):
-    return spend.spend_kpis(_analysis(spark, data_dir, False).L)
+    L = _ledger(spark, data_dir, "po_id", "supplier_id", "supplier_country", "item", "category", "business_unit",
+                "quantity", "unit_price", "line_spend")
+    return spend.spend_kpis(cut_lineage(L, "spend-lines"))
 
 
 def spend_by_supplier(spark, data_dir):
