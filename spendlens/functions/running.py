@@ -36,3 +36,11 @@ def with_running_totals(df: DataFrame, order: list[Column], sums: dict[str, str]
                       **{new: F.col(new) + F.col(f"_sum_{new}") for new in sums}})
         .select(*df.columns, row_number, *sums)
     )
+
+
+def with_sum_of_larger(df: DataFrame, value: str, new: str, name: str = "larger") -> DataFrame:
+    """Add the sum of ``value`` over all rows whose value is at least the row's, equal ones included."""
+    df = cut_lineage(df, name)
+    values = df.groupBy(value).agg(F.sum(value).alias("_sum"))
+    through = with_running_totals(values, [F.col(value).desc()], {new: "_sum"}, name=name)
+    return df.join(through.select(value, new), value, "left").select(*df.columns, new)

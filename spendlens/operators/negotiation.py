@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import money, ratio, round_even
+from spendlens.functions.running import with_running_totals
 from spendlens.params import DEFAULT, Params
 
 
@@ -31,8 +32,7 @@ PRIORITY_COLUMNS = [
 def negotiation_priority_detail(recs: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Recommendation rows with the priority inputs, score and rank.
 
-    Scaling bounds are two global aggregates shipped as scalars; the rank
-    window runs over supplier rows only.
+    Scaling bounds are two global aggregates shipped as scalars.
     """
     p = params
     med = recs.agg(F.median("spi")).scalar()
@@ -50,9 +50,9 @@ def negotiation_priority_detail(recs: DataFrame, params: Params = DEFAULT) -> Da
     score = 100 * (ws * min_max("savings_base", b1) + wsp * min_max("spend", b1)
                    + wg * min_max("performance_gap", b1) + wn * min_max("negotiability", b2))
     ranked = scored.withColumn("priority_score", round_even(score, 2)).drop("_cat_n")
-    order = Window.orderBy(F.col("priority_score").desc(), F.col("supplier_id").asc(),
-                           F.col("supplier_name").asc())
-    return ranked.withColumn("priority_rank", F.row_number().over(order).cast("int"))
+    order = [F.col("priority_score").desc(), F.col("supplier_id").asc(), F.col("supplier_name").asc()]
+    return (with_running_totals(ranked, order, row_number="priority_rank", name="priority-ranks")
+            .withColumn("priority_rank", F.col("priority_rank").cast("int")))
 
 
 def negotiation_priority(detail: DataFrame) -> DataFrame:

@@ -221,7 +221,11 @@ def clean_ledger(raw: DataFrame, params: Params = DEFAULT, columns: list[str] |
     """The clean ledger L: one row per kept line id, in ``CLEAN_COLUMNS``,
     or only ``columns`` of it (reading only what those need), which may include
     landing columns of the kept copy."""
-    kept = surviving_first_copies(raw, params, columns)
+    return complete_lines(surviving_first_copies(raw, params, columns), columns)
+
+
+def complete_lines(kept: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The clean ledger's lines from ``surviving_first_copies``: labels repaired, columns derived."""
     if "contract_status" in kept.columns:
         kept = repair_labels(kept)
     wanted = CLEAN_COLUMNS if columns is None else columns
@@ -266,10 +270,13 @@ def quality_checks(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return _check_structs(_check_counts(raw, params)).select(F.inline("checks"))
 
 
-def quality_summary(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Raw, clean, removed and repaired row counts and the quality score."""
+def quality_summary(raw: DataFrame, params: Params = DEFAULT, kept: DataFrame | None = None) -> DataFrame:
+    """Raw, clean, removed and repaired row counts and the quality score.
+
+    ``kept`` are the stored ``surviving_first_copies``, if the caller has them.
+    """
     raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    kept = surviving_first_copies(raw, params).agg(
+    kept = (surviving_first_copies(raw, params) if kept is None else kept).agg(
         F.count(F.lit(1)).alias("clean_rows"),
         F.count_if(F.col("invalid_contract_status")).alias("rows_repaired"))
     return raw_rows.crossJoin(kept).select(
@@ -279,10 +286,10 @@ def quality_summary(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
         round_even(ratio(100.0 * F.col("clean_rows"), F.col("raw_rows")), 2).alias("dq_score"))
 
 
-def quality_report(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def quality_report(raw: DataFrame, params: Params = DEFAULT, kept: DataFrame | None = None) -> DataFrame:
     """The summary columns plus ``checks``, the ordered array of check rows."""
     checks = _check_structs(_check_counts(raw, params)).select("checks")
-    return quality_summary(raw, params).crossJoin(checks)
+    return quality_summary(raw, params, kept).crossJoin(checks)
 
 
 def rejected_lines(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:

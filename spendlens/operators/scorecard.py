@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import clip100, ratio, round_even, sum_money
+from spendlens.functions.running import with_running_totals
 from spendlens.params import DEFAULT, Params
 
 SUPPLIER = ["supplier_id", "supplier_name"]
@@ -58,14 +59,14 @@ SCORECARD_COLUMNS = [
 def supplier_scorecard(spi: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Rank suppliers above the spend floor and tier them by SPI quartiles.
 
-    Quartiles are one global aggregate shipped as scalar subqueries; the
-    rank window runs over supplier rows only.
+    Quartiles are one global aggregate shipped as scalar subqueries.
     """
+    eligible = F.col("spend") >= params.rank_min_spend
+    # suppliers above the floor come first, so their row numbers are their ranks
+    spi = with_running_totals(spi, [eligible.desc(), F.col("spi").desc(), F.col("supplier_id").asc(),
+                                    F.col("supplier_name").asc()], row_number="_rank", name="spi-ranks")
     ranked_only = spi.where(F.col("spend") >= params.rank_min_spend)
     q = ranked_only.agg(F.percentile("spi", [0.75, 0.5, 0.25]).alias("q")).scalar()
-    eligible = F.col("spend") >= params.rank_min_spend
-    order = Window.partitionBy(eligible).orderBy(F.col("spi").desc(), F.col("supplier_id").asc(),
-                                                 F.col("supplier_name").asc())
     s = spi.withColumn("_q", q)
     tier = (F.when(~eligible, F.lit("Unranked"))
             .when(F.col("spi") >= F.col("_q")[0], F.lit("A"))
@@ -74,7 +75,7 @@ def supplier_scorecard(spi: DataFrame, params: Params = DEFAULT) -> DataFrame:
             .otherwise(F.lit("D")))
     return s.select(
         *SCORECARD_COLUMNS[:-2],
-        F.when(eligible, F.row_number().over(order)).cast("int").alias("spi_rank"),
+        F.when(eligible, F.col("_rank")).cast("int").alias("spi_rank"),
         tier.alias("performance_tier"),
     )
 

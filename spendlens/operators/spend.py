@@ -7,10 +7,11 @@ rows as scalar subqueries: Spark computes them once and ships a literal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import money, ratio, round_even, sum_money
+from spendlens.functions.running import with_running_totals
 from spendlens.params import DEFAULT, Params
 
 
@@ -80,25 +81,15 @@ def spend_monthly_by_category(L: DataFrame) -> DataFrame:
 
 
 def pareto(L: DataFrame, keys: list[str], params: Params = DEFAULT) -> DataFrame:
-    """Pareto ranking by spend; ``within_80pct`` includes the crossing row.
-
-    The ranking window is global, which is one task over the aggregated
-    keys (suppliers, categories or units), never over ledger lines.
-    """
+    """Pareto ranking by spend; ``within_80pct`` includes the crossing row."""
     groups = L.groupBy(*keys).agg(F.sum(money("line_spend")).alias("spend_dec"))
-    total = groups.agg(F.sum("spend_dec")).scalar()
-    order = Window.orderBy(F.col("spend_dec").desc(), *[F.col(k).asc() for k in keys])
-    running = F.sum("spend_dec").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    ranked = groups.select(
-        *keys, "spend_dec",
-        ratio(F.col("spend_dec"), total).alias("share"),
-        F.row_number().over(order).alias("rank"),
-        running.alias("running_dec"),
-    )
+    ranked = with_running_totals(groups, [F.col("spend_dec").desc(), *[F.col(k).asc() for k in keys]],
+                                 {"running_dec": "spend_dec"}, row_number="rank", name="pareto")
+    total = ranked.agg(F.sum("spend_dec")).scalar()
     return ranked.select(
         *keys,
         F.col("spend_dec").cast("double").alias("spend"),
-        "share",
+        ratio(F.col("spend_dec"), total).alias("share"),
         ratio(F.col("running_dec"), total).alias("cum_share"),
         F.col("rank").cast("int").alias("rank"),
         F.coalesce(ratio(F.col("running_dec") - F.col("spend_dec"), total) < params.pareto_threshold,
@@ -132,10 +123,11 @@ def hhi(L: DataFrame, keys: list[str]) -> Column:
 def supplier_category_spend(L: DataFrame) -> DataFrame:
     """Spend per (category, supplier) with the category total beside it.
 
-    The category window runs over aggregated supplier rows, never lines.
+    Totals are joined back, so a category's suppliers need not meet in one task.
     """
     pairs = L.groupBy("category", "supplier_id").agg(F.sum(money("line_spend")).alias("s"))
-    return pairs.withColumn("category_total", F.sum("s").over(Window.partitionBy("category")))
+    totals = pairs.groupBy(F.col("category").alias("_category")).agg(F.sum("s").alias("category_total"))
+    return pairs.join(totals, F.col("category").eqNullSafe(F.col("_category"))).drop("_category")
 
 
 def category_supplier_concentration(L: DataFrame) -> DataFrame:

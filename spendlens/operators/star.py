@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import money, ratio, sum_money
+from spendlens.functions.running import with_sum_of_larger
 
 FACT_COLUMNS = [
     "po_line_id", "po_id", "supplier_id", "category", "business_unit", "item", "order_date",
@@ -86,20 +87,23 @@ def dim_date(L: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StarSchema:
+    """The fact table and those dimensions that a question needs."""
+
     fact: DataFrame
-    supplier: DataFrame
-    category: DataFrame
-    business_unit: DataFrame
-    date: DataFrame
+    supplier: DataFrame | None = None
+    category: DataFrame | None = None
+    business_unit: DataFrame | None = None
+    date: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
+        tables = {
             "fact_po_lines": self.fact,
             "dim_supplier": self.supplier,
             "dim_category": self.category,
             "dim_business_unit": self.business_unit,
             "dim_date": self.date,
         }
+        return {name: table for name, table in tables.items() if table is not None}
 
     def slice(self, needed: list[str]) -> DataFrame:
         """The fact joined only to the dimensions that hold ``needed`` columns."""
@@ -107,7 +111,7 @@ class StarSchema:
         have = set(df.columns)
         for dim, key in ((self.supplier, "supplier_id"), (self.category, "category"),
                          (self.business_unit, "business_unit"), (self.date, "date_key")):
-            extra = [c for c in needed if c not in have and c in dim.columns]
+            extra = [c for c in needed if c not in have and c in dim.columns] if dim is not None else []
             if extra:
                 df = df.join(dim.select(key, *extra), key, "left")
                 have |= set(extra)
@@ -150,10 +154,10 @@ def cumulative_spend_share(star: StarSchema, where: Column | None = None,
     """Per supplier: share of selected spend held by suppliers at least as large."""
     df = _filtered(star, ["supplier_id"], where, where_columns or [])
     s = df.groupBy("supplier_id").agg(F.sum(money("line_spend")).alias("_s"))
+    s = with_sum_of_larger(s, "_s", "_larger", name="supplier-spend")
     total = s.agg(F.sum("_s")).scalar()
-    at_least = Window.orderBy(F.col("_s").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return s.select("supplier_id", F.col("_s").cast("double").alias("spend"),
-                    ratio(F.sum("_s").over(at_least), total).alias("cumulative_spend_share"))
+                    ratio(F.col("_larger"), total).alias("cumulative_spend_share"))
 
 
 def spend_at_risk(star: StarSchema, by: list[str] | None = None) -> DataFrame:

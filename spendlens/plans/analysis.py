@@ -51,6 +51,13 @@ class LedgerAnalysis:
         a.__dict__["L"] = L
         return a
 
+    @classmethod
+    def from_published(cls, spark: SparkSession, ledger_path: str, data_dir: str, params: Params = DEFAULT,
+                       materialize: bool = True) -> LedgerAnalysis:
+        """An analysis over a clean ledger that an earlier run published; nothing is cleaned again."""
+        L = spark.read.parquet(ledger_path).select(*quality.CLEAN_COLUMNS)
+        return cls.from_ledger(L, load_inputs(spark, data_dir), params, materialize)
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return cut_lineage(df, name) if self.materialize else df
 

@@ -46,13 +46,18 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- quality
-def ledger_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_ingest_clean(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clean the raw ledger, publish it partitioned by year with its quality
-    report, and return the published clean ledger."""
+    report, and return the published clean ledger.
+
+    ``out`` names a folder for ``clean_ledger`` and ``quality_report``, from
+    which ``LedgerAnalysis.from_published`` can start.
+    """
     raw = _raw(spark, data_dir)
-    out = shared_output_dir(spark, "ledger-ingest")
-    sinks.write_clean_ledger(quality.clean_ledger(raw), f"{out}/clean_ledger")
-    sinks.write_json_document(quality.quality_report(raw), f"{out}/quality_report")
+    out = out or shared_output_dir(spark, "ledger-ingest")
+    kept = cut_lineage(quality.surviving_first_copies(raw), "kept-lines")
+    sinks.write_clean_ledger(quality.complete_lines(kept), f"{out}/clean_ledger")
+    sinks.write_json_document(quality.quality_report(raw, kept=kept), f"{out}/quality_report")
     return spark.read.parquet(f"{out}/clean_ledger").select(*quality.CLEAN_COLUMNS)
 
 
@@ -419,15 +424,16 @@ def dim_date(spark, data_dir):
 
 
 def star_measures(spark, data_dir):
-    return star.star_measures(build_star(_analysis(spark, data_dir)))
+    return star.star_measures(star.StarSchema(star.fact_po_lines(_analysis(spark, data_dir, False).L)))
 
 
 def cumulative_spend_share(spark, data_dir):
-    return star.cumulative_spend_share(build_star(_analysis(spark, data_dir)))
+    return star.cumulative_spend_share(star.StarSchema(star.fact_po_lines(_analysis(spark, data_dir, False).L)))
 
 
 def spend_at_risk(spark, data_dir):
-    return star.spend_at_risk(build_star(_analysis(spark, data_dir)))
+    a = _analysis(spark, data_dir)
+    return star.spend_at_risk(star.StarSchema(star.fact_po_lines(a.L), a.risk.select("supplier_id", "risk_band")))
 
 
 def star_schema_publish(spark, data_dir):

@@ -17,8 +17,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 
 
 def write_clean_ledger(L: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """The clean ledger, partitioned by ``order_year`` for year pruning."""
-    write_table(L, path, partition_by=["order_year"], mode=mode)
+    """The clean ledger, partitioned by ``order_year`` for year pruning.
+
+    Lines are brought together by year first, large years in several parts, so
+    that each year has few files.
+    """
+    by_year = L.sparkSession.sql("SELECT /*+ REBALANCE(order_year) */ * FROM {L}", L=L)
+    write_table(by_year, path, partition_by=["order_year"], mode=mode)
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.operators import benchmark, negotiation, quality, recommend, risk, savings, spend, sql_layer
+from spendlens.operators import benchmark, negotiation, quality, recommend, risk, savings, scenarios, spend, sql_layer
 from spendlens.params import Params
 from tests.rows import raw_rows
 
@@ -147,3 +147,40 @@ def test_negotiation_scaling_and_rank(spark):
     assert [r["priority_rank"] for r in pri] == [1, 2, 3]
     assert pri[0]["supplier_id"] == "A"
     assert pri[0]["priority_score"] == pytest.approx(20.0)
+
+
+def test_negotiability_halves_at_forty_percent_share(spark):
+    rows = [_feature("A", 50.0, share=0.39), _feature("B", 70.0, share=0.40)]
+    recs = recommend.supplier_recommendations(spark.createDataFrame(rows, FEATURE_SCHEMA))
+    got = {r["supplier_id"]: r["negotiability"] for r in negotiation.negotiation_priority_detail(recs).collect()}
+    assert got == {"A": pytest.approx(0.05), "B": pytest.approx(0.025)}
+
+
+def test_top_targets_and_their_totals(spark):
+    rows = [_feature("A", 50.0), _feature("B", 70.0), _feature("C", 90.0)]
+    detail = negotiation.negotiation_priority_detail(
+        recommend.supplier_recommendations(spark.createDataFrame(rows, FEATURE_SCHEMA)))
+    assert [r["supplier_name"] for r in negotiation.top_negotiation_targets(detail, 2).orderBy("priority_rank").collect()] \
+        == ["NA", "NB"]
+    assert tuple(negotiation.negotiation_kpis(detail, 1).first()) == (1, 1000.0, 10.0, 33.33)
+
+
+def test_recommendation_totals(spark):
+    recs = spark.createDataFrame([("REPLACE", 100.0, 10.0), ("NEGOTIATE", 200.0, 20.0), ("NEGOTIATE", 50.0, 5.0)],
+                                 "recommendation string, spend double, savings_base double")
+    assert {tuple(r) for r in recommend.recommendation_summary(recs).collect()} == {
+        ("REPLACE", 1, 100.0, 10.0), ("NEGOTIATE", 2, 250.0, 25.0)}
+    assert recommend.recommendation_kpis(recs).first().asDict() == {
+        "n_replace": 1, "n_negotiate": 2, "n_consolidate": 0, "n_retain": 0, "n_monitor": 0,
+        "spend_flagged_replace": 100.0, "spend_flagged_negotiate": 250.0, "savings_in_negotiate": 25.0}
+
+
+@pytest.mark.parametrize("base,ordered", [(20.0, True), (40.0, False)])
+def test_scenario_savings_must_be_ordered(spark, base, ordered):
+    table = spark.createDataFrame([("CONSERVATIVE", 10.0, 1.0), ("BASE", base, 2.0), ("AGGRESSIVE", 30.0, 3.0)],
+                                  "scenario string, cost_savings_period double, total_annual_value double")
+    if ordered:
+        assert tuple(scenarios.scenario_kpis(table).first()) == (10.0, 20.0, 30.0, 2.0, 3.0)
+    else:
+        with pytest.raises(Exception, match="not ordered"):
+            scenarios.scenario_kpis(table).collect()
