@@ -700,7 +700,22 @@ def _sql_layer(stmt: str) -> str:
 
 
 # Statements that read the clean ledger alone run as they are; those over peer prices have tests with worked results.
-SQL_LAYER = {name: _sql_layer(stmt) for name, stmt in SQL_ANALYSES.items() if "{peer_" not in stmt}
+SQL_LAYER = {name: _sql_layer(stmt) for name, stmt in SQL_ANALYSES.items()
+             if "{peer_" not in stmt and "{supplier_ranks}" not in stmt}
+
+SUPPLIER_RANKS = _q(f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, supplier_id, supplier_name) AS INT) AS rnk, supplier_name, supplier_id,
+       CAST(round(total, 0) AS DOUBLE) AS spend, round(100 * share, 2) AS cumulative_pct,
+       CAST(share <= 0.8 AS INT) AS within_top_80pct
+FROM (SELECT *, CAST(sum(total) OVER (ORDER BY total DESC) AS DOUBLE) / CAST(sum(total) OVER () AS DOUBLE) AS share
+      FROM (SELECT supplier_id, supplier_name, sum(CAST(line_spend AS {M})) AS total FROM clean GROUP BY ALL))
+""")
+
+CUMULATIVE_SPEND_SHARE = _q(f"""
+SELECT supplier_id, CAST(total AS DOUBLE) AS spend,
+       CAST(sum(total) OVER (ORDER BY total DESC) AS DOUBLE) / CAST(sum(total) OVER () AS DOUBLE) AS cumulative_spend_share
+FROM (SELECT supplier_id, sum(CAST(line_spend AS {M})) AS total FROM clean GROUP BY supplier_id)
+""")
 
 ORACLE_SQL = {
     "ledger_ingest_clean": LEDGER_INGEST_CLEAN,
@@ -761,4 +776,6 @@ ORACLE_SQL = {
     "dim_business_unit": DIM_BUSINESS_UNIT,
     "dim_date": DIM_DATE,
     **SQL_LAYER,
+    "sql_supplier_pareto": SUPPLIER_RANKS,
+    "cumulative_spend_share": CUMULATIVE_SPEND_SHARE,
 }
