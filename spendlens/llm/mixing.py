@@ -2,9 +2,11 @@
 
 Each source gets a target number of words.  Documents are spread over shards;
 within a shard the blocks of equal word count that its share of the targets
-pays for are given to the sources by highest quotients (Sainte-Lague), and each
-source takes that many blocks from a seeded place in a seeded order of its
-documents, going round again where it must repeat.
+pays for are given to the sources by highest quotients (Sainte-Lague).  What
+whole blocks leave of a source's target, or give beyond it, is settled over its
+shards in single words, so that each source meets its target at any size.  It
+takes its words from a seeded place in a seeded order of its documents, going
+round again where it must repeat.
 """
 
 from __future__ import annotations
@@ -98,6 +100,24 @@ def _quotas(group: pd.DataFrame) -> pd.DataFrame:
     return group[["_shard", "_source_key", "_quota"]]
 
 
+def _settled(quotas: DataFrame) -> DataFrame:
+    """Add ``_take``, the words each source gives in each shard; over its shards they add up to its rounded target.
+
+    The difference between target and blocks is spread by how much each shard
+    can still give, or give back, as steps of a running total in whole numbers:
+    no word is lost, and no shard gives more than ``MOST_REPEATS`` times its own.
+    """
+    shards = Window.partitionBy("_source_key")
+    through = shards.orderBy("_shard").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = F.col("_quota") * BLOCK_WORDS
+    rows = quotas.withColumn("_rest", F.round("target").cast("long") - F.sum(blocks).over(shards))
+    rows = rows.withColumn("_room", F.when(F.col("_rest") > 0, F.col("_words") * MOST_REPEATS - blocks).otherwise(blocks))
+    rows = rows.withColumns({"_high": F.sum("_room").over(through), "_all": F.greatest(F.lit(1), F.sum("_room").over(shards))})
+    # the product can exceed a long
+    step = F.expr("cast(_rest as decimal(19, 0)) * _high div _all - cast(_rest as decimal(19, 0)) * (_high - _room) div _all")
+    return rows.withColumn("_take", blocks + step)
+
+
 def _overlap(low: Column, high: Column) -> Column:
     """Words of the row's range that lie in [low, high)."""
     return F.greatest(F.lit(0), F.least(F.col("_through"), high) - F.greatest(F.col("_from"), low))
@@ -130,9 +150,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
               .join(targets.withColumn("_source_key", source_key), "_source_key")
               .select("_shard", "_source_key", "_words", "source_size", "target", own.alias("_share")))
     given = quotas.groupBy("_shard").applyInPandas(_quotas, "_shard int, _source_key long, _quota long")
-    plan = cut_lineage(quotas.join(given, ["_shard", "_source_key"]).select(
-        "_shard", "_source_key", "_words", "source_size", "target",
-        (F.col("_quota") * BLOCK_WORDS).alias("_take")), "mix-quotas")
+    plan = cut_lineage(_settled(quotas.join(given, ["_shard", "_source_key"])).select(
+        "_shard", "_source_key", "_words", "source_size", "target", "_take"), "mix-quotas")
     order = Window.partitionBy("_shard", "_source_key").orderBy(F.xxhash64(F.lit(seed + 1), F.col(key)), key)
     spread = (rows.withColumn("_through", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("_from", F.col("_through") - F.col("size")).join(plan, ["_shard", "_source_key"]))

@@ -184,6 +184,20 @@ def test_mix_meets_its_targets(docs, rows):
     assert all(words[d] == r.taken for d, r in mix.items())
 
 
+def test_mix_meets_its_targets_over_many_shards(spark, monkeypatch):
+    """Small sources of short texts, with about one document in each shard, next to a large one."""
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 2_000)
+    texts = [("large", 400)] * 150 + [("short", 9)] * 30 + [("medium", 40)] * 30
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(texts)], "doc_id long, text string, source string")
+    taken, target = collections.Counter(), {}
+    for r in mixing.mix_sources(docs).collect():
+        assert 0 <= r.taken <= 3 * r["size"]
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert target["short"] == 3 * 30 * 9
+    assert taken == {s: round(t) for s, t in target.items()}
+
+
 def test_apportionment_goes_by_highest_quotients():
     rng = random.Random(0)
     for _ in range(200):
