@@ -3,7 +3,8 @@
 Addresses, card and phone numbers that have a checkable form are found by
 expressions.  They are also seeds: the words before them are patterns, and a
 pattern that mostly introduces known values of a kind vouches for other
-identifiers after the same words, which in turn support further patterns.
+identifiers after the same words, which in turn support further patterns.  An
+email pattern vouches for address-like words, the others for numbers.
 Spark scores this graph of patterns and values in a few rounds.
 """
 
@@ -25,6 +26,10 @@ ROUNDS = 3
 CONFIDENT = 0.8
 SUPPORT = 5
 LEAST_DIGITS = 5
+#: The longest card numbers have so many digits.
+MOST_DIGITS = 19
+#: A group of so many digits is a whole number: what follows after a space is not part of it.
+WHOLE_DIGITS = 10
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # a number is only tried at its first digit: what fails there fails at the next digits too
@@ -32,6 +37,12 @@ _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _OTHER = re.compile(r"[0-9](?<![0-9A-Za-z][0-9])[0-9A-Za-z._()/-]*")
+# groups of digits with a space, dot, hyphen or brackets between them
+_GROUPS = re.compile(r"(?:\([0-9]{1,5}\)[ .-]?)?[0-9]++(?:(?:[ .-]?\([0-9]{1,5}\)[ .-]?|[ .-])[0-9]++){0,9}(?![0-9A-Za-z])")
+_LAST_GROUP = re.compile(r"[^0-9]+[0-9]+\Z")
+# what stands for @ and for dots in addresses that are written out, as in "jane (at) mail (dot) example"
+_AT = re.compile(r"@|[(\[{]at[)\]}]", re.I)
+_HOST = re.compile(r"[\w-]++(?:(?:\.| ?[(\[{]dot[)\]}] ?)[\w-]++)*+", re.I)
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 _SPAN = "kind int, start int, end int, seed boolean, context string, value string"
@@ -68,17 +79,62 @@ def find_known(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _address_like(text: str) -> Iterator[tuple[int, int]]:
+    """Words joined by an @ or by what stands for one, whatever the host looks like."""
+    free = 0
+    for m in _AT.finditer(text):
+        written_out = m[0] != "@"
+        high = low = m.start() - (written_out and text[m.start() - 1:m.start()] == " ")
+        while low > free and (text[low - 1].isalnum() or text[low - 1] in "._%+-"):
+            low -= 1
+        host = _HOST.match(text, m.end() + (written_out and text[m.end():m.end() + 1] == " "))
+        if low < high and host:
+            yield low, host.end()
+            free = host.end()
+
+
+def _outside(spans: Iterator[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Those of some spans, in order, that touch none of ``taken``, in order too."""
+    i = 0
+    for low, high in spans:
+        while i < len(taken) and taken[i][1] <= low:
+            i += 1
+        if i == len(taken) or taken[i][0] >= high:
+            yield low, high
+
+
+def _count_digits(text: str) -> int:
+    return len(_NOT_DIGIT.sub("", text))
+
+
+def _numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Identifiers with enough digits that touch no span of ``taken``, digit groups that belong together as one."""
+    at = i = 0
+    while m := _OTHER.search(text, at):
+        low, at = m.span()
+        while i < len(taken) and taken[i][1] <= low:
+            i += 1
+        if i < len(taken) and taken[i][0] < at:
+            continue
+        high = low + len(m[0].rstrip("._()/-"))
+        if _count_digits(m[0]) < WHOLE_DIGITS:
+            end = taken[i][0] if i < len(taken) else len(text)
+            groups = text[low - 1:low] == "(" and _GROUPS.match(text, low - 1, end) or _GROUPS.match(text, low, end)
+            if groups and groups.end() > high:
+                low, high = groups.span()
+                while _count_digits(text[low:high]) > MOST_DIGITS and (last := _LAST_GROUP.search(text, low, high)):
+                    high = last.start()
+        at = max(at, high)
+        if _count_digits(text[low:high]) >= LEAST_DIGITS:
+            yield low, high
+
+
 def _spans(text: str) -> list[dict]:
     """Known values, and other identifiers that touch none of them."""
     known = find_known(text)
     taken = sorted((a, b) for _, a, b in known)
-    others, i = [], 0
-    for m in _OTHER.finditer(text):
-        if sum(c.isdigit() for c in m[0]) >= LEAST_DIGITS:
-            while i < len(taken) and taken[i][1] <= m.start():
-                i += 1
-            if i == len(taken) or taken[i][0] >= m.end():
-                others.append((None, m.start(), len(m[0].rstrip("._()/-")) + m.start()))
+    addresses = list(_outside(_address_like(text), taken))
+    others = [(None, *span) for span in [*addresses, *_numbers(text, sorted(taken + addresses))]]
     return [{"kind": k, "start": a, "end": b, "seed": k is not None, "value": text[a:b],
              "context": " ".join(text[max(0, a - 60):a].lower().split()[-2:])} for k, a, b in known + others]
 
@@ -101,7 +157,8 @@ def _trusted_values(spans: DataFrame) -> DataFrame:
         size = seen.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
         patterns = (seen.join(trusted, "value").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("known"))
                     .join(size, "context").where((F.col("known") >= SUPPORT) & (F.col("known") >= CONFIDENT * F.col("n"))))
-        found = (seen.join(patterns, "context").join(seeds, "value", "left_anti")
+        found = (seen.join(patterns, "context").where((F.col("kind") == KINDS.index("email")) == F.col("value").rlike(f"(?i){_AT.pattern}"))
+                 .join(seeds, "value", "left_anti")
                  .groupBy("value").agg(F.max_by("kind", F.struct(F.col("known") / F.col("n"), "known", "kind")).alias("kind")))
         trusted = cut_lineage(seeds.unionByName(found), "trusted-values")
     return trusted.join(seeds, "value", "left_anti")

@@ -261,6 +261,30 @@ def test_context_finds_numbers_without_a_known_form(spark):
     assert all(len(spans[i]) == 1 and spans[i][0][2] for i in range(20))
 
 
+def test_context_finds_whole_identifiers_of_each_kind(spark):
+    """All numbers and addresses are made up."""
+    numbers = ["020 7946 0958", "(201) 555-0199", "201 555 0198", "0 (201) 555-0197", "0201-555-0199", "0044 20 7946 0958", "555-0123"]
+    addresses = ["jane.doe(at)example.com", "jane@localhost", "jane [at] mail [dot] example", "jürgen@bücher.example"]
+    texts = [f"you can reach me on +1 (201) 555-01{i:02d} today" for i in range(60)]
+    texts += [f"please write to user{i}@example.com today" for i in range(60)]
+    known = len(texts)
+    texts += [f"you can reach me on {n} today" for n in numbers] + [f"please write to {a}, thanks" for a in addresses]
+    texts += ["you can reach me on jane@intranet today", "please write to 0201-555-0177 today", "we sold 020 7946 0958 1 of them"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    spans = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans if not s.seed] for r in found}
+    want = [[(3, n)] for n in numbers] + [[(0, a)] for a in addresses] + [[], [], []]
+    assert [spans[i] for i in range(known, len(texts))] == want
+
+
+def test_identifiers_end_where_known_values_and_other_numbers_start():
+    """All numbers and addresses are made up."""
+    cases = {"0201-555-0199 12 people": ["0201-555-0199"], "(in 2019) 30000 people": ["30000"], "(555-0199)": ["555-0199"],
+             "55501 10.1.2.3 x": ["55501"], "020 7946 0958 30k": ["020 7946 0958"], "AB12 12AB-3456 x": ["12AB-3456"],
+             "1111 2222 3333 4444 5555 6666": ["1111 2222 3333 4444", "5555 6666"], "12345(at)example": ["12345(at)example"]}
+    for text, want in cases.items():
+        assert [s["value"] for s in personal_data._spans(text) if not s["seed"]] == want, text
+
+
 def test_main_text_of_unseen_layouts(spark):
     body = ["<h1>A  title</h1>", "<p>First &amp; <b>bold</b> words of the story, told at length.", "<p>Then more of it<br>follows here."]
     want = "A title First & bold words of the story, told at length. Then more of it follows here."
