@@ -26,8 +26,11 @@ SAMPLE_PAGES = 200
 TRAINING_PAGES = 900
 PATH_SIZE, WORD_SIZE = 96, 32
 
+# Scripts and the like run to the end of the page if they are not closed, as in browsers; a noscript that is not closed is a mere tag.
+# An empty <title/> or <style/> stands in drawings.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|svg|iframe|select)\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|textarea|iframe|(?:style|title)(?![^<>]*/>))\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"""
+    r"""|<noscript\b(?:[^>"']|"[^"]*"|'[^']*')*+>[^<]*+(?:<(?!/?noscript\b)[^<]*+)*+</noscript\s*>"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -37,6 +40,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
              "tt u var wbr".split())
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose content is not text of the page, if they are closed.
+HIDDEN = set("noscript select svg template".split())
 
 #: What encloses main text, and what encloses the rest, in the pages that the model learns from.
 MAIN = ["article", "main", "main article", "div content", "div main content", "div post body", "div article body", "div entry content",
@@ -52,11 +57,26 @@ REST_WORDS = ("© copyright all rights reserved privacy policy terms cookies acc
               "related read more next previous home about contact menu search reply comments posted by advertisement sponsored").split()
 
 
+def _hidden_ends(marks: list[re.Match]) -> dict[int, int]:
+    """Where hidden elements end, by where they start; those that are empty or never closed are left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    for m in marks:
+        tag = (m[3] or "").lower()
+        if tag in HIDDEN:
+            if not m[2]:
+                if tag != "svg" or not m[4].endswith("/"):
+                    opened[tag].append(m.start())
+            elif opened[tag]:
+                ends[opened[tag].pop()] = m.end()
+    return ends
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
     """The text blocks of a page in order: what encloses it, its text, and the share of it in links.
 
-    Tags need not be closed or well nested.  Scripts, styles, titles and
-    comments are not text.
+    Tags need not be closed or well nested.  Scripts, styles, titles, comments
+    and what ``HIDDEN`` elements enclose are not text.
     """
     stack: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
@@ -67,7 +87,11 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
         if joined:
             yield path, joined, min(1.0, linked / len(joined))
 
-    for m in [*_MARKUP.finditer(page), None]:
+    marks = list(_MARKUP.finditer(page))
+    ends = _hidden_ends(marks)
+    for m in [*marks, None]:
+        if m and m.start() < at:
+            continue
         part = page[at:m.start() if m else len(page)]
         if part:
             if not text:
@@ -76,9 +100,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
             linked += len(part) * any(tag == "a" for tag, _ in stack)
         if m is None:
             break
-        at = m.end()
+        at = ends.get(m.start(), m.end())
         tag = (m[3] or "").lower()
-        if not tag:
+        if not tag or tag in HIDDEN:
             continue
         if tag not in INLINE:
             yield from flush()

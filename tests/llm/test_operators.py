@@ -297,6 +297,22 @@ def test_main_text_of_unseen_layouts(spark):
     assert got == {0: want, 1: want, 2: want, 8: "", 9: ""}
 
 
+@pytest.mark.parametrize("inside, left", [
+    ('<svg class="logo"/>', ""), ('<svg/><p>one</p><svg><path d="M0"/></svg>', "one"), ("<select><option>", ""), ("<noscript>", ""), ("<template>", ""),
+    ("<select><p>one</p><select><option>gone</select>", "one"), ("<noscript><p>one</p><noscript>gone</noscript>", "one"),
+    ("<svg><title/><g>gone<svg>gone</svg>gone</g></svg>", ""), ("<noscript><iframe src=x>gone</noscript>", ""),
+    ("<template><p>gone</p></template><SELECT a='>'><option>gone</SELECT >", ""), ("<script>'<svg>'</script><!-- <select> -->", ""),
+    ("<title>gone</title><style>gone</style><textarea><svg></textarea><iframe>gone</iframe>", "")])
+def test_hidden_elements_end_where_they_close(inside, left):
+    found = list(html_text.blocks(f"<header>{inside}</header><article><p>The story.</p></article>"))
+    assert [text for _, text, _ in found] == [*left.split(), "The story."]
+    assert found[-1][0] == ("article", "p")
+
+
+def test_unclosed_scripts_hide_the_rest():
+    assert [text for _, text, _ in html_text.blocks("<p>one</p><script>let a = '<p>two</p>'")] == ["one"]
+
+
 def test_labeller_on_held_out_pages():
     words = [f"word{i}" for i in range(500)]
     make = lambda n, seed: zip(*((html_text._vectors(f), y) for f, y in html_text.compose_pages(words, n, seed)))
