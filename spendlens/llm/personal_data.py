@@ -5,7 +5,7 @@ expressions.  They are also seeds: the words before them are patterns, and a
 pattern that mostly introduces known values of a kind vouches for other
 identifiers after the same words, which in turn support further patterns.  An
 email pattern vouches for address-like words, the others for numbers.
-Spark scores this graph of patterns and values in a few rounds.
+Spark scores this graph of patterns and values until no more are found.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from spendlens.llm.words import pieces
 from spendlens.session import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone"]
-ROUNDS = 3
 #: A pattern vouches for values if this share of its distinct values is trusted, and at least so many are.
 CONFIDENT = 0.8
 SUPPORT = 5
@@ -149,19 +148,26 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _trusted_values(spans: DataFrame) -> DataFrame:
-    """(value, kind) of identifiers that confident patterns vouch for."""
+    """(value, kind) of identifiers that confident patterns vouch for.
+
+    A value keeps the kind it was first found as, so trust only grows and the
+    search ends when a round adds nothing.
+    """
     seen = cut_lineage(spans.where("context <> ''").select("context", "value").distinct(), "pattern-graph")
-    seeds = spans.where("seed").select("value", "kind").distinct()
-    trusted = seeds
-    for _ in range(ROUNDS):
-        size = seen.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
+    seeds = cut_lineage(spans.where("seed").select("value", "kind").distinct(), "seed-values")
+    size = seen.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
+    found = seeds.limit(0)
+    while True:
+        trusted = seeds.unionByName(found)
         patterns = (seen.join(trusted, "value").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("known"))
                     .join(size, "context").where((F.col("known") >= SUPPORT) & (F.col("known") >= CONFIDENT * F.col("n"))))
-        found = (seen.join(patterns, "context").where((F.col("kind") == KINDS.index("email")) == F.col("value").rlike(f"(?i){_AT.pattern}"))
-                 .join(seeds, "value", "left_anti")
-                 .groupBy("value").agg(F.max_by("kind", F.struct(F.col("known") / F.col("n"), "known", "kind")).alias("kind")))
-        trusted = cut_lineage(seeds.unionByName(found), "trusted-values")
-    return trusted.join(seeds, "value", "left_anti")
+        more = cut_lineage(
+            seen.join(patterns, "context").where((F.col("kind") == KINDS.index("email")) == F.col("value").rlike(f"(?i){_AT.pattern}"))
+            .join(trusted, "value", "left_anti")
+            .groupBy("value").agg(F.max_by("kind", F.struct(F.col("known") / F.col("n"), "known", "kind")).alias("kind")), "trusted-values")
+        if more.isEmpty():
+            return found
+        found = found.unionByName(more)
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

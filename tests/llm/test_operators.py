@@ -276,6 +276,16 @@ def test_context_finds_whole_identifiers_of_each_kind(spark):
     assert [spans[i] for i in range(known, len(texts))] == want
 
 
+def test_context_follows_long_chains(spark):
+    """Each pattern is only trusted once the one before it has vouched for three of its values.  All numbers are made up."""
+    link = lambda i: [f"0201-555-{1000 + 3 * i + j}" for j in range(3)]
+    seeds = [f"+1 (201) 555-01{j:02d}" for j in range(15)]
+    texts = [f"person{i} has {v} today" for i in range(6) for v in seeds + (link(i) if i else []) + link(i + 1)]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    values = {texts[r.doc_id][s.start:s.end] for r in found for s in r.spans if not s.seed}
+    assert values == {v for i in range(1, 7) for v in link(i)}
+
+
 def test_identifiers_end_where_known_values_and_other_numbers_start():
     """All numbers and addresses are made up."""
     cases = {"0201-555-0199 12 people": ["0201-555-0199"], "(in 2019) 30000 people": ["30000"], "(555-0199)": ["555-0199"],
