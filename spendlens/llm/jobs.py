@@ -15,6 +15,7 @@ from spendlens.llm import (
     bpe,
     exact_dedup,
     html_text,
+    language_model,
     mixing,
     near_dedup,
     personal_data,
@@ -112,3 +113,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is by the words and word pairs of the others."""
+    return language_model.score_documents(_table(spark, data_dir, "documents").select("doc_id", "text"))
