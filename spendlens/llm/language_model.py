@@ -198,8 +198,8 @@ def _estimates(single: np.ndarray, pairs: np.ndarray, counts: np.ndarray, tokens
     The end token of the last document stands before the first word too, so
     rolling the counts by one gives those of the contexts.
     """
-    keys = np.unique(np.concatenate([single, pairs]))
-    own, both = counts[np.searchsorted(keys, single)], counts[np.searchsorted(keys, pairs)]
+    _, where = np.unique(np.concatenate([single, pairs]), return_inverse=True)
+    own, both = np.split(counts[where], 2)
     return own, both, mixed * own / max(tokens, 1) + (1 - mixed) / (known + 1)
 
 
