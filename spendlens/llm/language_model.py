@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.words import _STEP, mix, pieces, split_words, utf8
 from spendlens.session import cut_lineage
 
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 #: Packs whose counts one owner adds up at a time.
 PACKS_PER_OWNER = 4
 KEY_BITS = 54
