@@ -85,15 +85,26 @@ def flag_rows(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return as_ledger(raw).withColumns(row_checks(params))
 
 
+def item_price_counts(parsed: DataFrame) -> DataFrame:
+    """How many raw rows have each price of an item; counts of separate row sets add up."""
+    return (parsed.where(F.col("unit_price").isNotNull())
+            .groupBy("item", "unit_price").agg(F.count(F.lit(1)).alias("n")))
+
+
 def item_price_stats(parsed: DataFrame) -> DataFrame:
     """Exact median and median absolute deviation of unit price per item.
 
     Over every raw row with a price, copies and negative prices included.
+    """
+    return stats_from_counts(item_price_counts(parsed))
+
+
+def stats_from_counts(counts: DataFrame) -> DataFrame:
+    """Median and median absolute deviation per item from ``item_price_counts``.
+
     The result, a row per item, is stored: its measured size then lets the
     join broadcast it, where a plan would shuffle the ledger by item.
     """
-    counts = (parsed.where(F.col("unit_price").isNotNull())
-              .groupBy("item", "unit_price").agg(F.count(F.lit(1)).alias("n")))
     medians = counts.groupBy("item").agg(
         F.percentile("unit_price", F.lit(0.5), F.col("n")).alias("item_median"))
     deviations = (counts.join(medians, "item")

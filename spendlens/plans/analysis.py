@@ -26,6 +26,7 @@ from spendlens.operators import (
     scorecard,
 )
 from spendlens.params import DEFAULT, Params
+from spendlens.plans.refresh import published_ledger
 from spendlens.session import cut_lineage
 from spendlens.sources.ledger import LedgerInputs, load_inputs
 
@@ -58,6 +59,12 @@ class LedgerAnalysis:
         L = spark.read.parquet(ledger_path).select(*quality.CLEAN_COLUMNS)
         return cls.from_ledger(L, load_inputs(spark, data_dir), params, materialize)
 
+    @classmethod
+    def from_refreshed(cls, spark: SparkSession, folder: str, data_dir: str, params: Params = DEFAULT,
+                       materialize: bool = True) -> LedgerAnalysis:
+        """An analysis over the ledger that ``ledger_refresh`` or a stream keeps current in ``folder``."""
+        return cls.from_ledger(published_ledger(spark, folder), load_inputs(spark, data_dir), params, materialize)
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return cut_lineage(df, name) if self.materialize else df
 

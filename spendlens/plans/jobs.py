@@ -29,9 +29,10 @@ from spendlens.operators import (
     trends,
 )
 from spendlens.params import DEFAULT, Params
+from spendlens.plans import refresh
 from spendlens.plans.analysis import LedgerAnalysis
 from spendlens.session import cut_lineage, shared_output_dir
-from spendlens.sources import sinks
+from spendlens.sources import sinks, versions
 from spendlens.sources.ledger import load_inputs
 from spendlens.streaming import ledger_stream
 
@@ -61,6 +62,22 @@ def ledger_ingest_clean(spark: SparkSession, data_dir: str, out: str | None = No
     return spark.read.parquet(f"{out}/clean_ledger").select(*quality.CLEAN_COLUMNS)
 
 
+def ledger_refresh(spark: SparkSession, data_dir: str, out: str | None = None, since: int = 20260601) -> DataFrame:
+    """Bring a published ledger up to date, and show how each order month's figures moved.
+
+    ``out`` is the ledger's folder.  Where it holds none, the batches before
+    ``since`` are published first.  Later jobs read the result with
+    ``LedgerAnalysis.from_refreshed``.
+    """
+    raw = _raw(spark, data_dir)
+    out = out or shared_output_dir(spark, "published-ledger")
+    if not versions.latest(spark, out).number:
+        refresh.merge_rows(raw.where(F.col("batch_id") < since), out, since - 1)
+    before = refresh.published_ledger(spark, out)
+    done = refresh.refresh_ledger(raw, out)
+    return refresh.month_changes(spark, before, refresh.published_ledger(spark, out), done)
+
+
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_checks(_raw(spark, data_dir))
 
@@ -563,34 +580,33 @@ def _landing(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
     return (str(path), None) if store.getFileStatus(path).isDirectory() else (data_dir, "po_lines.parquet")
 
 
-def _stream_landed(spark: SparkSession, data_dir: str, out: str) -> str:
+def _stream_landed(spark: SparkSession, data_dir: str, name: str, out: str | None, rollups=None) -> str:
     landing, glob = _landing(spark, data_dir)
-    table = f"{out}/landed"
-    ledger_stream.stream_clean_ledger(spark, landing, table, f"{out}/_checkpoints/landed", glob=glob).awaitTermination()
-    return table
+    out = out or shared_output_dir(spark, name)
+    ledger_stream.stream_clean_ledger(spark, landing, f"{out}/{name}", f"{out}/_checkpoints/{name}", glob=glob,
+                                      rollups=rollups).awaitTermination()
+    return f"{out}/{name}"
 
 
 def ledger_stream_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Take in what has landed since the last run on ``out``, and return the clean ledger.
+    """Merge what has landed since the last run on ``out`` into its clean ledger, and return that.
 
-    ``out`` holds the log table and the stream's checkpoint; without it the run starts afresh.
+    ``out`` holds the ledger and the stream's checkpoint; without it the run starts afresh.
     """
-    return ledger_stream.current_ledger(spark, _stream_landed(spark, data_dir, out or shared_output_dir(spark, "ledger-stream")))
+    return refresh.published_ledger(spark, _stream_landed(spark, data_dir, "ledger_stream", out))
 
 
-def _stream_rollup(spark, data_dir, name, rollup, out):
-    out = out or shared_output_dir(spark, name)
-    table = _stream_landed(spark, data_dir, out)
-    ledger_stream.stream_rollup(spark, table, f"{out}/{name}", f"{out}/_checkpoints/{name}", rollup).awaitTermination()
-    return spark.read.parquet(f"{out}/{name}")
+def _stream_rollup(spark, data_dir, name, out):
+    folder = _stream_landed(spark, data_dir, name, out, {name: ledger_stream.ROLLUPS[name]})
+    return versions.latest(spark, folder).tables[name].read(spark)
 
 
 def monthly_spend_stream(spark, data_dir, out=None):
-    return _stream_rollup(spark, data_dir, "monthly_spend", ledger_stream.monthly_spend_rollup, out)
+    return _stream_rollup(spark, data_dir, "monthly_spend", out)
 
 
 def supplier_delivery_stream(spark, data_dir, out=None):
-    return _stream_rollup(spark, data_dir, "supplier_delivery", ledger_stream.supplier_delivery_rollup, out)
+    return _stream_rollup(spark, data_dir, "supplier_delivery", out)
 
 
 def approx_distinct_counts(spark, data_dir):

@@ -1,15 +1,14 @@
-"""Continuous intake of the landing feed, and results that stay current with it.
-
-``stream_clean_ledger`` appends landed rows to a log table with the file sink,
-which with its checkpoint neither loses nor repeats a row over restarts.
-``current_ledger`` reads the clean ledger from that log: of each line id only
-the copy with the smallest ``record_seq`` counts, and it stays if it passes the
-row-level error checks.  A smaller number that arrives later therefore corrects
-the ledger, however the feed was cut into batches, and no state grows with the
-number of lines.  The item price-outlier check needs the whole ledger and is not
-applied.
-
-The rollups are computed again from the current ledger whenever rows arrived.
+"""Continuous intake of the landing feed into a clean ledger, with rollups that stay current.
+
+Each trigger merges its rows into the stored ledger (``spendlens.plans.refresh``).
+Of each line id only the copy with the smallest ``record_seq`` counts, and it
+stays if it passes the row-level error checks.  A smaller number that arrives
+later therefore corrects the ledger, however the feed was cut into batches, and
+the stream itself holds no state.  The item price-outlier check needs the whole
+ledger and is not applied.
+
+Ledger and rollups switch to their next version together, with the trigger's
+number, so a trigger that runs again after a stop is not merged twice.
 """
 
 from __future__ import annotations
@@ -18,26 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions import ratio, sum_money
-from spendlens.operators.quality import (
-    CLEAN_COLUMNS,
-    LEDGER_COLUMNS,
-    ROW_ERROR_CHECKS,
-    derive_columns,
-    first_copies,
-    repair_labels,
-    row_checks,
-)
-from spendlens.sources.ledger import RAW_SCHEMA, as_ledger
-
-
-def current_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean ledger as the log table in ``table_dir`` has it now."""
-    landed = as_ledger(spark.read.schema(RAW_SCHEMA).parquet(table_dir)).select(*LEDGER_COLUMNS, "record_seq")
-    checks = row_checks()
-    bad = F.lit(False)
-    for c in ROW_ERROR_CHECKS:
-        bad = bad | checks[c]
-    return derive_columns(repair_labels(first_copies(landed).where(~bad))).select(*CLEAN_COLUMNS)
+from spendlens.plans.refresh import Rollup, merge_rows
+from spendlens.sources import versions
+from spendlens.sources.ledger import RAW_SCHEMA
 
 
 def read_landing(spark: SparkSession, landing_dir: str, glob: str | None = None,
@@ -51,17 +33,6 @@ def read_landing(spark: SparkSession, landing_dir: str, glob: str | None = None,
     return reader.parquet(landing_dir)
 
 
-def stream_clean_ledger(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                        glob: str | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True):
-    """Start the append stream from ``landing_dir`` into the log table."""
-    q = (read_landing(spark, landing_dir, glob, max_files_per_trigger)
-         .writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    return q.start(table_dir)
-
-
 def monthly_spend_rollup(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("order_month").isNotNull()).groupBy("order_month").agg(
         sum_money("line_spend").alias("spend"), F.count(F.lit(1)).alias("lines"))
@@ -76,16 +47,23 @@ def supplier_delivery_rollup(clean: DataFrame) -> DataFrame:
         sum_money("line_spend").alias("spend"))
 
 
-def stream_rollup(spark: SparkSession, table_dir: str, out_dir: str, checkpoint: str, rollup,
-                  available_now: bool = True):
-    """Keep ``rollup`` of the current ledger up to date in ``out_dir``.
+#: Rollups that a stream can keep, by name.
+ROLLUPS = {
+    "monthly_spend": Rollup("order_month", monthly_spend_rollup),
+    "supplier_delivery": Rollup("supplier_id", supplier_delivery_rollup),
+}
 
-    Each trigger with new rows rewrites the result, so a replayed batch does no harm.
-    """
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        rollup(current_ledger(batch.sparkSession, table_dir)).write.mode("overwrite").parquet(out_dir)
 
-    q = (read_landing(spark, table_dir).writeStream.foreachBatch(refresh)
-         .option("checkpointLocation", checkpoint))
+def stream_clean_ledger(spark: SparkSession, landing_dir: str, folder: str, checkpoint: str,
+                        glob: str | None = None, max_files_per_trigger: int | None = None,
+                        available_now: bool = True, rollups: dict[str, Rollup] | None = None):
+    """Start the stream from ``landing_dir`` into the ledger in ``folder``."""
+    def merge(batch: DataFrame, trigger: int) -> None:
+        through = versions.latest(batch.sparkSession, folder).through
+        if through is None or trigger > through:
+            merge_rows(batch, folder, trigger, price_check=False, rollups=rollups)
+
+    q = (read_landing(spark, landing_dir, glob, max_files_per_trigger)
+         .writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.operators import benchmark, quality, scenarios
-from spendlens.plans import jobs
+from spendlens.plans import jobs, refresh
 from spendlens.plans.analysis import LedgerAnalysis
+from spendlens.sources import versions
 from spendlens.sources.ledger import read_raw_ledger
 from spendlens.streaming import ledger_stream
 
@@ -45,25 +46,25 @@ def test_stream_append_survives_restart(spark, data_root):
         parts.append(raw.where(cond))
     for i in range(2):
         parts[i].coalesce(1).write.parquet(f"{landing}/part{i}")
-    q = ledger_stream.stream_clean_ledger(spark, f"{landing}/*", table, ckpt, max_files_per_trigger=1)
-    q.awaitTermination()
+    def run():
+        ledger_stream.stream_clean_ledger(spark, f"{landing}/*", table, ckpt, max_files_per_trigger=1,
+                                          rollups=ledger_stream.ROLLUPS).awaitTermination()
+
+    run()
     for i in range(2, 4):
         parts[i].coalesce(1).write.parquet(f"{landing}/part{i}")
-    q = ledger_stream.stream_clean_ledger(spark, f"{landing}/*", table, ckpt, max_files_per_trigger=1)
-    q.awaitTermination()
-    got = ledger_stream.current_ledger(spark, table)
+    run()
+    run()  # nothing new
+    version = versions.latest(spark, table)
+    got = refresh.published_ledger(spark, table)
     expected = _expected_stream(raw)
+    assert version.number == 4
     assert got.count() == expected.count()
     assert got.select("po_line_id").distinct().count() == got.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-
-    rollup = f"{work}/monthly"
-    q = ledger_stream.stream_rollup(spark, table, rollup, f"{work}/ckpt-monthly",
-                                    ledger_stream.monthly_spend_rollup)
-    q.awaitTermination()
-    months = spark.read.parquet(rollup)
-    assert months.exceptAll(ledger_stream.monthly_spend_rollup(expected)).count() == 0
-    assert months.count() == ledger_stream.monthly_spend_rollup(expected).count()
+    for name, rollup in ledger_stream.ROLLUPS.items():
+        kept, whole = version.tables[name].read(spark), rollup.compute(expected)
+        assert kept.exceptAll(whole).count() == 0 and kept.count() == whole.count()
 
 
 def test_stream_job_resumes_and_a_smaller_number_corrects(spark, data_root):
