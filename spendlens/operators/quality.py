@@ -6,15 +6,18 @@ ledger keeps, for every ``po_line_id``, its first landed copy (smallest
 ``record_seq``) when that copy fails no error check; a bad first copy thus
 also removes its later copies.
 
-Scale notes: the first copy is chosen with ``min_by`` inside a hash
-aggregate, so a hot line id is combined map-side instead of landing in one
-window partition.  Item price statistics are exact medians computed from
+Scale notes: nearly every line id has one row.  Ids that repeat are counted
+first, by a hash aggregate over the ids alone, and only their rows are compared;
+all others go straight from the scan into the ledger, neither shuffled nor
+sorted.  Whole-row copies are found by fingerprints in the same way.  Item price statistics are exact medians computed from
 ``(item, price)`` counts, which shrink any item, however hot, to its
 distinct prices before the per-item quantile.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,14 +135,36 @@ def flagged_raw(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return flag_outliers(parsed, item_price_stats(parsed), params)
 
 
-def first_copies(df: DataFrame) -> DataFrame:
-    """The copy with the smallest ``record_seq`` per ``po_line_id``, plus
-    ``n_rows``, the number of raw rows that carry the line id."""
+def repeated_lines(parsed: DataFrame) -> DataFrame:
+    """Each ``po_line_id`` with several rows and their number, stored so that its size is known."""
+    counts = parsed.groupBy("po_line_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return cut_lineage(counts.where("n_rows > 1"), "repeated-lines")
+
+
+def first_copies(df: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The copy with the smallest ``record_seq`` per ``po_line_id``.
+
+    ``repeated`` are the ``repeated_lines``, if the caller has them.
+    """
+    ids = (repeated_lines(df) if repeated is None else repeated).select(F.col("po_line_id").alias("_id"))
+    same = F.col("po_line_id").eqNullSafe(F.col("_id"))
     cols = [c for c in df.columns if c != "po_line_id"]
-    picked = df.groupBy("po_line_id").agg(
-        F.min_by(F.struct(*cols), F.col("record_seq")).alias("r"),
-        F.count(F.lit(1)).alias("n_rows"))
-    return picked.select("po_line_id", "r.*", "n_rows")
+    picked = df.join(ids, same, "left_semi").groupBy("po_line_id").agg(
+        F.min_by(F.struct(*cols), F.col("record_seq")).alias("r"))
+    return df.join(ids, same, "left_anti").unionByName(picked.select("po_line_id", "r.*"))
+
+
+@dataclass(frozen=True)
+class RawFacts:
+    """What cleaning and its report both need to know of all raw rows; small, stored tables."""
+
+    prices: DataFrame
+    repeated: DataFrame
+
+
+def raw_facts(raw: DataFrame) -> RawFacts:
+    parsed = as_ledger(raw.select("po_line_id", "item", "unit_price"))
+    return RawFacts(item_price_stats(parsed), repeated_lines(parsed))
 
 
 def _any_error(names: list[str]) -> Column:
@@ -208,8 +233,8 @@ def _carried(columns: list[str] | None) -> list[str]:
     return [c for c in LEDGER_COLUMNS + LANDING_COLUMNS if c in need]
 
 
-def surviving_first_copies(raw: DataFrame, params: Params = DEFAULT,
-                           columns: list[str] | None = None) -> DataFrame:
+def surviving_first_copies(raw: DataFrame, params: Params = DEFAULT, columns: list[str] | None = None,
+                           facts: RawFacts | None = None) -> DataFrame:
     """First copies that pass every error check, labels not yet repaired.
 
     Row-level checks depend on the row alone, so they are evaluated after
@@ -219,12 +244,12 @@ def surviving_first_copies(raw: DataFrame, params: Params = DEFAULT,
     """
     carried = _carried(columns)
     parsed = as_ledger(raw.select(*carried))
-    stats = item_price_stats(parsed)
+    facts = facts or raw_facts(raw)
     checks = row_checks(params)
-    firsts = first_copies(parsed).withColumns(
+    firsts = first_copies(parsed, facts.repeated).withColumns(
         {k: v for k, v in checks.items() if k in ROW_ERROR_CHECKS or columns is None
          or k == "invalid_contract_status" and "contract_status" in carried})
-    firsts = flag_outliers(firsts, stats, params)
+    firsts = flag_outliers(firsts, facts.prices, params)
     return firsts.where(~_any_error(ROW_ERROR_CHECKS + ["extreme_unit_price_outlier"]))
 
 
@@ -244,20 +269,30 @@ def complete_lines(kept: DataFrame, columns: list[str] | None = None) -> DataFra
     return kept.withColumns(derive).select(*wanted)
 
 
-def _check_counts(raw: DataFrame, params: Params) -> DataFrame:
+def repeated_rows(parsed: DataFrame) -> DataFrame:
+    """One row: ``exact_duplicate_rows``, the rows that equal an earlier one in all ledger columns.
+
+    Rows are first counted by a fingerprint of two hashes; only rows that share
+    one are then compared in full.
+    """
+    prints = {f"_print{i}": F.xxhash64(F.lit(i), *LEDGER_COLUMNS) for i in (1, 2)}
+    marked = parsed.select(*LEDGER_COLUMNS).withColumns(prints)
+    shared = cut_lineage(marked.groupBy(*prints).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*prints), "shared-prints")
+    copies = marked.join(shared, list(prints), "left_semi").groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return copies.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("exact_duplicate_rows"))
+
+
+def _check_counts(raw: DataFrame, params: Params, facts: RawFacts | None = None) -> DataFrame:
     """One row: ``raw_rows`` and the number of rows each check flags."""
-    flagged = flagged_raw(raw, params)
-    row_level = flagged.agg(
+    facts = facts or raw_facts(raw)
+    parsed = flag_rows(raw, params)
+    row_level = flag_outliers(parsed, facts.prices, params).agg(
         F.count(F.lit(1)).alias("raw_rows"),
         *[F.count_if(F.col(c)).alias(c) for c in
           ROW_ERROR_CHECKS + ROW_WARNING_CHECKS + ["extreme_unit_price_outlier"]])
-    per_id = flagged.groupBy("po_line_id").agg(F.count(F.lit(1)).alias("n"))
-    dup_ids = per_id.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
-                         .alias("duplicate_po_line_id"))
-    per_row = flagged.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    exact = per_row.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint")
-                        .alias("exact_duplicate_rows"))
-    return row_level.crossJoin(dup_ids).crossJoin(exact)
+    dup_ids = facts.repeated.agg(F.coalesce(F.sum(F.col("n_rows") - 1), F.lit(0)).cast("bigint")
+                                 .alias("duplicate_po_line_id"))
+    return row_level.crossJoin(dup_ids).crossJoin(repeated_rows(parsed))
 
 
 def _check_structs(counts: DataFrame) -> DataFrame:
@@ -297,9 +332,12 @@ def quality_summary(raw: DataFrame, params: Params = DEFAULT, kept: DataFrame |
         round_even(ratio(100.0 * F.col("clean_rows"), F.col("raw_rows")), 2).alias("dq_score"))
 
 
-def quality_report(raw: DataFrame, params: Params = DEFAULT, kept: DataFrame | None = None) -> DataFrame:
+def quality_report(raw: DataFrame, params: Params = DEFAULT, kept: DataFrame | None = None,
+                   facts: RawFacts | None = None) -> DataFrame:
     """The summary columns plus ``checks``, the ordered array of check rows."""
-    checks = _check_structs(_check_counts(raw, params)).select("checks")
+    facts = facts or raw_facts(raw)
+    kept = surviving_first_copies(raw, params, facts=facts) if kept is None else kept
+    checks = _check_structs(_check_counts(raw, params, facts)).select("checks")
     return quality_summary(raw, params, kept).crossJoin(checks)
 
 

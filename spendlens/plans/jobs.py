@@ -56,9 +56,10 @@ def ledger_ingest_clean(spark: SparkSession, data_dir: str, out: str | None = No
     """
     raw = _raw(spark, data_dir)
     out = out or shared_output_dir(spark, "ledger-ingest")
-    kept = cut_lineage(quality.surviving_first_copies(raw), "kept-lines")
+    facts = quality.raw_facts(raw)
+    kept = cut_lineage(quality.surviving_first_copies(raw, facts=facts), "kept-lines")
     sinks.write_clean_ledger(quality.complete_lines(kept), f"{out}/clean_ledger")
-    sinks.write_json_document(quality.quality_report(raw, kept=kept), f"{out}/quality_report")
+    sinks.write_json_document(quality.quality_report(raw, kept=kept, facts=facts), f"{out}/quality_report")
     return spark.read.parquet(f"{out}/clean_ledger").select(*quality.CLEAN_COLUMNS)
 
 
