@@ -16,6 +16,7 @@ from spendlens.functions import money, ratio, round_even, sum_money
 from spendlens.params import DEFAULT, Params
 
 PEER = ["item", "region_tier"]
+SUPPLIER = ["supplier_id", "supplier_name"]
 
 
 def add_region_tier(L: DataFrame, region_tiers: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -39,6 +40,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[
         *[F.percentile(value, F.lit(q), F.col("_n")).alias(name) for name, q in quantiles.items()])
 
 
+def group_category(L: DataFrame, keys: list[str]) -> DataFrame:
+    """The category of each group of items; equal rows are merged first, so that no lines are sorted for a text minimum."""
+    return L.select(*keys, "category").distinct().groupBy(*keys).agg(F.min("category").alias("category"))
+
+
 def benchmark_reference(Lt: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Reference (p50) and competitive (p25) prices and statistics per peer group."""
     quant = exact_quantiles(Lt, PEER, "unit_price", {
@@ -54,9 +60,8 @@ def benchmark_reference(Lt: DataFrame, params: Params = DEFAULT) -> DataFrame:
         F.count(F.lit(1)).alias("n_txns"),
         F.count_distinct("supplier_id").alias("n_suppliers"),
         sum_money("line_spend").alias("group_spend"),
-        F.min("category").alias("category"),
     )
-    out = stats.join(quant, PEER, "left")
+    out = stats.join(quant, PEER, "left").join(group_category(Lt, PEER), PEER, "left")
     return out.select(
         *PEER, "reference_price", "competitive_price", "weighted_avg_price", "min_price",
         "max_price", "price_cv", "n_txns", "n_suppliers", "group_spend",
@@ -188,3 +193,25 @@ def approx_peer_group_quantiles(Lt: DataFrame, accuracy: int = 10_000) -> DataFr
         F.count(F.lit(1)).alias("n_txns"),
         F.percentile_approx("unit_price", [0.5, 0.25], accuracy).alias("_q"),
     ).select(*PEER, "n_txns", F.col("_q")[0].alias("approx_p50"), F.col("_q")[1].alias("approx_p25"))
+
+
+def volume_discounts(Lt: DataFrame, ref: DataFrame) -> DataFrame:
+    """Whether larger orders get lower unit prices, per benchmarkable peer group.
+
+    ``elasticity`` is the slope of log price over log quantity, each less its
+    mean over the supplier's own lines in the group, so that cheap and dear
+    suppliers are not compared with each other.  Suppliers are reduced to
+    variances first; the figures are null where none has orders of different
+    size.
+    """
+    x, y, n = F.ln("quantity"), F.ln("unit_price"), F.count(F.lit(1))
+    groups = ref.where("benchmarkable").select(*PEER)
+    own = Lt.groupBy(*PEER, *SUPPLIER).agg(
+        n.alias("n"), (F.var_pop(x) * n).alias("xx"), (F.var_pop(y) * n).alias("yy"), (F.covar_pop(x, y) * n).alias("xy"))
+    sums = own.join(groups, PEER).groupBy(*PEER).agg(
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("suppliers"), *[F.sum(c).alias(c) for c in ("xx", "yy", "xy")])
+    slope, free = ratio("xy", "xx"), F.col("lines") - F.col("suppliers") - 1
+    left = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0))
+    return sums.select(
+        *PEER, "lines", "suppliers", slope.alias("elasticity"), (1 - F.pow(F.lit(2.0), slope)).alias("discount_on_doubling"),
+        F.when(free > 0, F.sqrt(ratio(left, free * F.col("xx")))).alias("std_error"))

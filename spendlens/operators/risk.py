@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import clip100, money, ratio, round_even, sum_money
 from spendlens.operators.spend import supplier_category_spend
+from spendlens.operators.benchmark import group_category
 from spendlens.params import DEFAULT, Params
 
 SUPPLIER = ["supplier_id", "supplier_name"]
@@ -134,9 +135,8 @@ def item_source_concentration(L: DataFrame) -> DataFrame:
         .alias("top_supplier"))
     g = L.groupBy("item").agg(
         F.count_distinct("supplier_id").alias("n_suppliers"),
-        sum_money("line_spend").alias("spend"),
-        F.min("category").alias("category"))
-    return g.join(top, "item", "left").select(
+        sum_money("line_spend").alias("spend"))
+    return g.join(top, "item", "left").join(group_category(L, ["item"]), "item", "left").select(
         "item", "n_suppliers", "spend", "category",
         (F.col("n_suppliers") == 1).alias("single_source"),
         (F.col("n_suppliers") == 2).alias("dual_source"),

@@ -8,6 +8,7 @@ gap and the demand discount, so lever totals are not disjoint.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -199,3 +200,23 @@ def price_register_by_threshold(BLd: DataFrame, thresholds: DataFrame, params: P
         F.max(F.element_at("_ts", F.col("_j") + 1)).alias("premium_threshold"))
     return _floor(reg, params).select(*REGISTER_COLUMNS[:-1], F.lit("price").alias("lever"),
                                       "premium_threshold")
+
+
+#: The levers that the SQL layer also measures, by its names.
+SQL_LEVERS = {"price": "price_negotiation", "compliance": "contract_compliance", "consolidation": "supplier_consolidation"}
+
+
+def savings_reconciliation(sql_gaps: DataFrame, L: DataFrame, BLd: DataFrame, MLd: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """The SQL layer's gap per lever (``lever``, ``sql_gap``) against the register's.
+
+    ``below_floor`` is what the register drops as immaterial.  The rest,
+    ``unexplained``, comes from lines without a supplier country.
+    """
+    every = cost_register(L, BLd, MLd, dataclasses.replace(params, materiality_floor=float("-inf")), levers=list(SQL_LEVERS))
+    name = F.element_at(F.create_map(*[F.lit(x) for pair in SQL_LEVERS.items() for x in pair]), F.col("lever"))
+    material, gap = F.col("gross_gap") >= params.materiality_floor, money("gross_gap")
+    register = every.groupBy(name.alias("lever")).agg(
+        F.sum(F.when(material, gap)).cast("double").alias("register_gap"), F.sum(F.when(~material, gap)).cast("double").alias("below_floor"))
+    joined = sql_gaps.join(register, "lever", "left").fillna(0.0, ["register_gap", "below_floor"])
+    return joined.select("lever", "sql_gap", "register_gap", "below_floor",
+                         round_even(F.col("sql_gap") - F.col("register_gap") - F.col("below_floor"), 0).alias("unexplained"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import money, ratio, sum_money
 from spendlens.operators.benchmark import PEER, benchmark_line_detail, benchmark_reference, supplier_item_premium
 from spendlens.params import DEFAULT, Params
+from spendlens.session import cut_lineage
 
 SUPPLIER = ["supplier_id", "supplier_name"]
 LATE_DAYS = 30
@@ -120,7 +121,7 @@ def realized_savings(Lt: DataFrame, cutoff: datetime.date = SAVINGS_CUTOFF, para
     price rise does not count.
     """
     def premiums(lines: DataFrame) -> DataFrame:
-        return supplier_item_premium(benchmark_line_detail(lines, benchmark_reference(lines, params)), params)
+        return supplier_item_premium(benchmark_line_detail(lines, cut_lineage(benchmark_reference(lines, params), "period-prices")), params)
 
     keys = [*SUPPLIER, "category", *PEER]
     early = premiums(Lt.where(F.col("order_date") < F.lit(cutoff))).where("overpriced")

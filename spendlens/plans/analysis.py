@@ -10,8 +10,10 @@ path.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import (
@@ -68,6 +70,13 @@ class LedgerAnalysis:
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return cut_lineage(df, name) if self.materialize else df
 
+    def _together(self, *names: str) -> None:
+        """Compute stored intermediates that do not need each other at the same time."""
+        if self.materialize:
+            with ThreadPoolExecutor(len(names)) as pool:
+                for done in [pool.submit(inheritable_thread_target(lambda n=n: getattr(self, n))) for n in names]:
+                    done.result()
+
     @property
     def spark(self) -> SparkSession:
         return self.inputs.raw.sparkSession
@@ -152,6 +161,9 @@ class LedgerAnalysis:
     # decisions
     @cached_property
     def features(self) -> DataFrame:
+        for shared in ("reference", "benchmark_detail", "maverick_detail"):
+            getattr(self, shared)
+        self._together("scorecard", "risk", "register")
         return self._keep(recommend.supplier_features(self.L, self.scorecard, self.price_position,
                                                       self.risk, self.register), "supplier-features")
 

@@ -9,11 +9,14 @@ session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import (
     benchmark,
+    changes,
     compliance,
     negotiation,
     quality,
@@ -79,6 +82,10 @@ def ledger_refresh(spark: SparkSession, data_dir: str, out: str | None = None, s
     return refresh.month_changes(spark, before, refresh.published_ledger(spark, out), done)
 
 
+def resent_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.resent_line_changes(_raw(spark, data_dir))
+
+
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_checks(_raw(spark, data_dir))
 
@@ -209,6 +216,11 @@ def benchmark_kpis(spark, data_dir):
     return benchmark.benchmark_kpis(a.L, a.reference, a.item_premium, a.price_position)
 
 
+def volume_discounts(spark, data_dir):
+    a = _analysis(spark, data_dir)
+    return benchmark.volume_discounts(a.Lt, a.reference)
+
+
 def approx_peer_group_quantiles(spark, data_dir):
     return benchmark.approx_peer_group_quantiles(_analysis(spark, data_dir, False).Lt)
 
@@ -335,6 +347,27 @@ def supplier_recommendations(spark, data_dir):
     return _analysis(spark, data_dir).recommendations
 
 
+def supplier_status_changes(spark: SparkSession, data_dir: str, out: str | None = None, since: int = 20260601) -> DataFrame:
+    """Compare all suppliers with the last analysis published in ``out``, and publish the new one there.
+
+    Where ``out`` holds none, the batches before ``since`` are analysed and published first.
+    """
+    inputs, name = load_inputs(spark, data_dir), "supplier_recommendations"
+    out = out or shared_output_dir(spark, "published-suppliers")
+
+    def publish(raw: DataFrame) -> versions.Version:
+        a = LedgerAnalysis(dataclasses.replace(inputs, raw=raw))
+        new = versions.Version(versions.latest(spark, out).number + 1, None, {name: versions.store(a.recommendations, out, name)})
+        versions.switch(spark, out, new)
+        return new
+
+    before = versions.latest(spark, out)
+    if not before.number:
+        before = publish(inputs.raw.where(F.col("batch_id") < since))
+    after = publish(inputs.raw)
+    return changes.supplier_status_changes(before.tables[name].read(spark), after.tables[name].read(spark))
+
+
 def recommendation_summary(spark, data_dir):
     return recommend.recommendation_summary(_analysis(spark, data_dir).recommendations)
 
@@ -375,6 +408,12 @@ def scenario_sweep(spark, data_dir):
 
 
 # ---------------------------------------------------------------- SQL layer
+def savings_reconciliation(spark, data_dir):
+    a = _analysis(spark, data_dir)
+    gaps = sql_layer.run_sql_analysis(a.L, "lever_gaps")
+    return savings.savings_reconciliation(gaps, a.L, a.benchmark_detail, a.maverick_detail)
+
+
 def sql_views_register(spark, data_dir):
     a = _analysis(spark, data_dir)
     return sql_layer.register_views(a.L, a.inputs.region_tiers)
