@@ -200,7 +200,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
     """One row per record of the packages listed in column ``package``.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for
-    a revisit, whose ``payload`` is null.
+    a revisit, whose ``payload`` is null.  There are as many tasks as packages;
+    without that number, adaptive execution would join a list this short into one.
     """
-    return packages.select("package").repartition("package").mapInArrow(
+    names = packages.select("package")
+    return names.repartition(max(1, names.count()), "package").mapInArrow(
         _read, "key long, uri string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary")
