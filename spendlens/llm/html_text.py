@@ -196,9 +196,14 @@ def compose_pages(words: list[str], pages: int, seed: int = 0) -> Iterator[tuple
 
 
 def train(pages: DataFrame, column: str = "html", sample: int = SAMPLE_PAGES) -> lstm.Weights:
-    """Fit the block labeller; the words come from at most ``sample`` pages, chosen by a hash of their content."""
-    chosen = pages.where(F.col(column).isNotNull()).select(F.col(column).alias("page"), F.xxhash64(column).alias("order"))
-    texts = [r["page"] for r in chosen.orderBy("order", "page").limit(sample).collect()]
+    """Fit the block labeller; the words come from at most ``sample`` different pages.
+
+    They are chosen by a hash of their content, and only then are these pages read.
+    """
+    hashed = pages.where(F.col(column).isNotNull()).select(F.col(column).alias("page"), F.xxhash64(column).alias("order"))
+    chosen = [r["order"] for r in hashed.select("order").distinct().orderBy("order").limit(sample).collect()]
+    some = hashed.where(F.col("order").isin(chosen)).groupBy("order").agg(F.min("page").alias("page"))
+    texts = [r["page"] for r in sorted(some.collect())]
     words = [w for t in texts for _, text, _ in blocks(t) for w in text.split()] or REST_WORDS
     sequences, labels = zip(*((_vectors(found), y) for found, y in compose_pages(words, TRAINING_PAGES)))
     return lstm.fit(list(sequences), list(labels))
