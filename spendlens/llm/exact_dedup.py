@@ -108,9 +108,11 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", o
         digests.where(F.col("owner").isNull()).select("part", "key", "sha", "print", "chars").groupBy("part")
         .cogroup(answers.groupBy("part")).applyInArrow(_mark(owners), f"key {kind}, sha binary, chars long, suspect boolean"),
         "suspects")
+    # stored by themselves, so that their measured size decides whether texts must be shuffled to meet them
+    suspects = cut_lineage(marked.where("suspect").select("key").distinct(), "suspect-keys")
     body = F.translate(F.coalesce(F.col("text"), F.lit("")), WHITE.decode(), "")
     groups = (
-        rows.join(marked.where("suspect").select("key").distinct(), "key", "left_semi")
+        rows.join(suspects, "key", "left_semi")
         .select(body.alias("body"), F.struct(-F.coalesce(F.length("text"), F.lit(0)), F.col("key").alias("key")).alias("best"))
         .groupBy("body").agg(F.count(F.lit(1)).alias("group_size"), F.min("best").alias("best"))
         .where("group_size > 1")
