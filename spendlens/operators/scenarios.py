@@ -44,7 +44,7 @@ def evaluate_scenarios(L: DataFrame, BLd: DataFrame, MLd: DataFrame, scenarios:
     reg = (fixed.unionByName(price)
            .withColumnRenamed("lever", "_lever").withColumnRenamed("premium_threshold", "_rt"))
     pairs = F.broadcast(
-        scenarios.select(*KEY, F.explode("levers").alias("lever"))
+        scenarios.select(*KEY, F.explode(F.array_distinct("levers")).alias("lever"))
         .where(F.col("lever").isin(COST_LEVERS))
         .withColumn("_t", F.when(F.col("lever") == "price", F.col("premium_threshold"))))
     joined = pairs.join(reg, (F.col("lever") == F.col("_lever")) & F.col("_t").eqNullSafe(F.col("_rt")))

@@ -94,16 +94,16 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_summary(_raw(spark, data_dir))
 
 
-def quality_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report_publish(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     report = quality.quality_report(_raw(spark, data_dir))
-    out = shared_output_dir(spark, "quality-report")
+    out = out or shared_output_dir(spark, "quality-report")
     sinks.write_json_document(report, out)
     return spark.read.schema(report.schema).json(out)
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     rejected = quality.rejected_lines(_raw(spark, data_dir))
-    out = shared_output_dir(spark, "quarantine")
+    out = out or shared_output_dir(spark, "quarantine")
     sinks.write_table(rejected, out)
     return spark.read.parquet(out)
 
@@ -493,10 +493,10 @@ def spend_at_risk(spark, data_dir):
     return star.spend_at_risk(star.StarSchema(star.fact_po_lines(a.L), a.risk.select("supplier_id", "risk_band")))
 
 
-def star_schema_publish(spark, data_dir):
+def star_schema_publish(spark, data_dir, out=None):
     """Write the five star tables, check fact keys, return written row counts."""
     s = build_star(_analysis(spark, data_dir))
-    out = shared_output_dir(spark, "star-schema")
+    out = out or shared_output_dir(spark, "star-schema")
     paths = sinks.write_tables(s.tables(), out)
     written = {n: spark.read.parquet(p) for n, p in paths.items()}
     fact = written["fact_po_lines"]
@@ -597,11 +597,11 @@ def analysis_tables(a: LedgerAnalysis) -> dict[str, DataFrame]:
     }
 
 
-def full_analysis_run(spark, data_dir):
+def full_analysis_run(spark, data_dir, out=None):
     """Run every phase, write all result tables and the KPI document, and
     return one row per written table with its row count."""
     a = _analysis(spark, data_dir)
-    out = shared_output_dir(spark, "analysis-run")
+    out = out or shared_output_dir(spark, "analysis-run")
     paths = sinks.write_tables(analysis_tables(a), out)
     sinks.write_json_document(consolidated_kpi_document(a), f"{out}/consolidated_kpis")
     counts = None

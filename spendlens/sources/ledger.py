@@ -8,7 +8,6 @@ numbers to null, which is the form every check and analysis expects.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -172,19 +171,21 @@ class LedgerInputs:
     scenarios: DataFrame
 
 
-def _table_path(data_dir: str, name: str) -> str:
-    for candidate in (f"{name}.parquet", name):
-        path = os.path.join(data_dir, candidate)
-        if os.path.exists(path) or "://" in data_dir:
-            return path
-    return os.path.join(data_dir, f"{name}.parquet")
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``name.parquet`` or, where only that exists, ``name``, in whatever storage the folder lies."""
+    def there(path: str) -> bool:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+    file, folder = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"
+    return folder if there(folder) and not there(file) else file
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> LedgerInputs:
     """Read ``po_lines``, ``region_tiers``, ``payment_terms`` and ``scenarios``."""
     return LedgerInputs(
-        raw=read_raw_ledger(spark, _table_path(data_dir, "po_lines")),
-        region_tiers=read_region_tiers(spark, _table_path(data_dir, "region_tiers")),
-        payment_terms=read_payment_terms(spark, _table_path(data_dir, "payment_terms")),
-        scenarios=read_scenarios(spark, _table_path(data_dir, "scenarios")),
+        raw=read_raw_ledger(spark, _table_path(spark, data_dir, "po_lines")),
+        region_tiers=read_region_tiers(spark, _table_path(spark, data_dir, "region_tiers")),
+        payment_terms=read_payment_terms(spark, _table_path(spark, data_dir, "payment_terms")),
+        scenarios=read_scenarios(spark, _table_path(spark, data_dir, "scenarios")),
     )
