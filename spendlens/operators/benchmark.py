@@ -1,10 +1,9 @@
 """Price benchmarking against peer groups of item and region tier.
 
 Peer-group quantiles are exact and interpolated.  Lines are first counted
-per ``(item, region_tier, unit_price)`` in a map-side combined aggregate,
-and the quantile is read from those counts with ``percentile(..., freq)``.
-A hot item therefore shrinks to its distinct prices before any per-group
-work, and no task ever holds a group's lines.
+per ``(item, region_tier, unit_price)`` in a map-side combined aggregate, and
+the quantile is found in those counts by rank.  A hot item therefore shrinks to
+its distinct prices first, and even these are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import money, ratio, round_even, sum_money
+from spendlens.functions.quantiles import exact_quantiles
 from spendlens.params import DEFAULT, Params
 
 PEER = ["item", "region_tier"]
@@ -33,13 +33,6 @@ def add_region_tier(L: DataFrame, region_tiers: DataFrame, params: Params = DEFA
             .select(*L.columns, "region_tier"))
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
-    """Interpolated quantiles of ``value`` per ``keys``, each row counting once."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*keys).agg(
-        *[F.percentile(value, F.lit(q), F.col("_n")).alias(name) for name, q in quantiles.items()])
-
-
 def group_category(L: DataFrame, keys: list[str]) -> DataFrame:
     """The category of each group of items; equal rows are merged first, so that no lines are sorted for a text minimum."""
     return L.select(*keys, "category").distinct().groupBy(*keys).agg(F.min("category").alias("category"))

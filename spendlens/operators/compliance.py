@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import money, ratio, round_even, sum_money
-from spendlens.operators.benchmark import PEER, exact_quantiles
+from spendlens.functions.quantiles import exact_quantiles
+from spendlens.operators.benchmark import PEER
 from spendlens.params import DEFAULT, Params
 from spendlens.session import cut_lineage
 

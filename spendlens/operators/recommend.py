@@ -41,7 +41,7 @@ def primary_category(L: DataFrame) -> DataFrame:
 
 def supplier_features(L: DataFrame, scorecard: DataFrame, spp: DataFrame, risk: DataFrame,
                       reg: DataFrame) -> DataFrame:
-    """One decision row per scorecard supplier."""
+    """One decision row per scorecard supplier; ``L`` may be the ledger or its ``supplier_categories`` table."""
     price = spp.select(*SUPPLIER, "weighted_price_index", "persistent_premium")
     rk = risk.select(*SUPPLIER, "composite_risk", "risk_band", "max_category_share",
                      "primary_risk_driver")

@@ -78,11 +78,14 @@ def _band(score: Column, params: Params) -> Column:
             .otherwise("CRITICAL"))
 
 
-def supplier_risk(L: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Composite risk score, band and primary driver per supplier."""
+def supplier_risk(L: DataFrame, params: Params = DEFAULT, categories: DataFrame | None = None) -> DataFrame:
+    """Composite risk score, band and primary driver per supplier.
+
+    ``categories`` is the ledger's ``supplier_categories`` table, if the caller has it.
+    """
     prof = delivery_profile(L)
     df = (prof.join(price_volatility(L, params), "supplier_id", "left")
-          .join(category_dependency(L), "supplier_id", "left")
+          .join(category_dependency(L if categories is None else categories), "supplier_id", "left")
           .join(performance_trend(L, params), "supplier_id", "left")
           .withColumns({
               "price_cv": F.coalesce(F.col("price_cv"), F.lit(0.0)),

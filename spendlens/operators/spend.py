@@ -120,6 +120,15 @@ def hhi(L: DataFrame, keys: list[str]) -> Column:
     return groups.agg(_squared_share_sum(F.col("s"), total)).scalar()
 
 
+def supplier_categories(L: DataFrame) -> DataFrame:
+    """The ledger summed to a row per supplier and category, with its exact spend as ``line_spend``.
+
+    Functions that only add up spend by supplier or category give the same
+    results from this small table as from the ledger.
+    """
+    return L.groupBy("supplier_id", "supplier_name", "category").agg(F.sum(money("line_spend")).alias("line_spend"))
+
+
 def supplier_category_spend(L: DataFrame) -> DataFrame:
     """Spend per (category, supplier) with the category total beside it.
 

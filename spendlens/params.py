@@ -98,6 +98,10 @@ class Params:
     consolidate_max_share: float = 0.08
     consolidate_quality_min: float = 50.0
 
+    # consolidation plan
+    fragmented_suppliers: int = 3
+    movable_share: float = 0.60
+
     cost_levers: tuple[str, ...] = field(
         default=("price", "compliance", "consolidation", "demand"))
 

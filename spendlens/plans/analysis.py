@@ -26,6 +26,7 @@ from spendlens.operators import (
     savings,
     scenarios,
     scorecard,
+    spend,
 )
 from spendlens.params import DEFAULT, Params
 from spendlens.plans.refresh import published_ledger
@@ -90,6 +91,11 @@ class LedgerAnalysis:
     def Lt(self) -> DataFrame:
         return benchmark.add_region_tier(self.L, self.inputs.region_tiers, self.params)
 
+    @cached_property
+    def supplier_categories(self) -> DataFrame:
+        """Spend per supplier and category, added up once for all shares, rankings and concentration figures."""
+        return self._keep(spend.supplier_categories(self.L), "supplier-categories")
+
     # benchmarking
     @cached_property
     def reference(self) -> DataFrame:
@@ -130,11 +136,11 @@ class LedgerAnalysis:
 
     @cached_property
     def risk(self) -> DataFrame:
-        return self._keep(risk.supplier_risk(self.L, self.params), "supplier-risk")
+        return self._keep(risk.supplier_risk(self.L, self.params, self.supplier_categories), "supplier-risk")
 
     @cached_property
     def category_risk(self) -> DataFrame:
-        return risk.category_concentration_risk(self.L, self.params)
+        return risk.category_concentration_risk(self.supplier_categories, self.params)
 
     @cached_property
     def item_sources(self) -> DataFrame:
@@ -161,10 +167,10 @@ class LedgerAnalysis:
     # decisions
     @cached_property
     def features(self) -> DataFrame:
-        for shared in ("reference", "benchmark_detail", "maverick_detail"):
+        for shared in ("reference", "benchmark_detail", "maverick_detail", "supplier_categories"):
             getattr(self, shared)
         self._together("scorecard", "risk", "register")
-        return self._keep(recommend.supplier_features(self.L, self.scorecard, self.price_position,
+        return self._keep(recommend.supplier_features(self.supplier_categories, self.scorecard, self.price_position,
                                                       self.risk, self.register), "supplier-features")
 
     @cached_property

@@ -26,6 +26,7 @@ from spendlens.operators import (
     savings,
     scenarios,
     scorecard,
+    sourcing,
     spend,
     sql_layer,
     star,
@@ -177,7 +178,7 @@ def category_supplier_concentration(spark, data_dir):
 
 
 def concentration_kpis(spark, data_dir):
-    return spend.concentration_kpis(_analysis(spark, data_dir).L)
+    return spend.concentration_kpis(_analysis(spark, data_dir).supplier_categories)
 
 
 def top_categories(spark, data_dir):
@@ -186,8 +187,8 @@ def top_categories(spark, data_dir):
 
 # ---------------------------------------------------------------- benchmarking
 def benchmark_reference(spark, data_dir):
-    a = _analysis(spark, data_dir, False)
-    return benchmark.benchmark_reference(a.Lt)
+    return benchmark.benchmark_reference(cut_lineage(_tiered(
+        spark, data_dir, "item", "category", "supplier_id", "quantity", "unit_price", "line_spend"), "priced-lines"))
 
 
 def benchmark_lines(spark, data_dir):
@@ -539,7 +540,7 @@ def consolidated_kpi_document(a: LedgerAnalysis) -> DataFrame:
         ).alias("meta"),
         section(quality.quality_report(raw, a.params)).alias("data_quality"),
         section(spend.spend_kpis(a.L)).alias("spend"),
-        section(spend.concentration_kpis(a.L, a.params)).alias("concentration"),
+        section(spend.concentration_kpis(a.supplier_categories, a.params)).alias("concentration"),
         section(benchmark.benchmark_kpis(a.L, a.reference, a.item_premium, a.price_position)).alias("benchmark"),
         section(compliance.compliance_kpis(a.L, a.maverick_detail, a.compliance_supplier, a.params))
         .alias("compliance"),
@@ -557,22 +558,22 @@ def consolidated_kpi_document(a: LedgerAnalysis) -> DataFrame:
 def analysis_tables(a: LedgerAnalysis) -> dict[str, DataFrame]:
     """Every result table of a full run, by name."""
     s = build_star(a)
-    L, raw = a.L, a.inputs.raw
+    L, raw, by_category = a.L, a.inputs.raw, a.supplier_categories
     return {
         "clean_ledger": L,
         "quality_checks": quality.quality_checks(raw, a.params),
         "spend_by_supplier": spend.spend_by_supplier(L),
-        "spend_by_category": spend.spend_by_category(L),
+        "spend_by_category": spend.spend_by_category(by_category),
         "spend_by_business_unit": spend.spend_by_business_unit(L),
         "spend_by_country": spend.spend_by_country(L),
         "spend_by_item": spend.spend_by_item(L),
         "spend_monthly": spend.spend_monthly(L),
         "spend_quarterly": spend.spend_quarterly(L),
         "spend_monthly_by_category": spend.spend_monthly_by_category(L),
-        "pareto_supplier": spend.pareto_supplier(L, a.params),
-        "pareto_category": spend.pareto_category(L, a.params),
+        "pareto_supplier": spend.pareto_supplier(by_category, a.params),
+        "pareto_category": spend.pareto_category(by_category, a.params),
         "pareto_business_unit": spend.pareto_business_unit(L, a.params),
-        "category_supplier_concentration": spend.category_supplier_concentration(L),
+        "category_supplier_concentration": spend.category_supplier_concentration(by_category),
         "benchmark_reference": a.reference,
         "supplier_item_premium": a.item_premium,
         "supplier_price_position": a.price_position,
@@ -688,3 +689,14 @@ def realized_savings(spark, data_dir):
 def replacement_sources(spark, data_dir):
     a = _analysis(spark, data_dir)
     return trends.replacement_sources(a.Lt, a.recommendations)
+
+
+# ---------------------------------------------------------------- sourcing
+def dual_sourcing_plan(spark, data_dir):
+    a = _analysis(spark, data_dir)
+    return sourcing.dual_sourcing_plan(a.L, a.item_sources, a.supplier_categories, a.risk, a.scorecard)
+
+
+def consolidation_plan(spark, data_dir):
+    a = _analysis(spark, data_dir)
+    return sourcing.consolidation_plan(a.Lt, a.reference, a.params)
