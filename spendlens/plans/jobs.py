@@ -18,6 +18,7 @@ from spendlens.operators import (
     benchmark,
     changes,
     compliance,
+    cube,
     negotiation,
     quality,
     recommend,
@@ -485,6 +486,17 @@ def star_measures(spark, data_dir):
     return star.star_measures(star.StarSchema(star.fact_po_lines(_analysis(spark, data_dir, False).L)))
 
 
+def quarterly_measures_from_cube(spark, data_dir, out=None):
+    """Store a cube of partial results by quarter, category and unit, and read the measures per quarter and category from it.
+
+    ``out`` names the cube's folder; ``cube.cube_measures`` answers other slices from it.
+    """
+    fact = cut_lineage(star.fact_po_lines(_analysis(spark, data_dir, False).L), "fact")
+    out = out or shared_output_dir(spark, "measure-cube")
+    sinks.write_table(cube.measure_cube(star.StarSchema(fact, date=star.dim_date(fact)), ["quarter", "category", "business_unit"]), out)
+    return cube.cube_measures(spark.read.parquet(out), ["quarter", "category"])
+
+
 def cumulative_spend_share(spark, data_dir):
     return star.cumulative_spend_share(star.StarSchema(star.fact_po_lines(_analysis(spark, data_dir, False).L)))
 
