@@ -10,6 +10,7 @@ session's shared checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import dataclasses
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from spendlens.operators import (
     changes,
     compliance,
     cube,
+    forecast,
     negotiation,
     quality,
     recommend,
@@ -712,3 +714,11 @@ def dual_sourcing_plan(spark, data_dir):
 def consolidation_plan(spark, data_dir):
     a = _analysis(spark, data_dir)
     return sourcing.consolidation_plan(a.Lt, a.reference, a.params)
+
+
+def late_delivery_forecast(spark, data_dir, out=None, cutoff=datetime.date(2026, 1, 1)):
+    """Learn from deliveries before ``cutoff``, store the model in ``out`` and forecast the lines ordered since."""
+    L = cut_lineage(_ledger(spark, data_dir, "po_line_id", "supplier_id", "order_date", "promised_date", "delivery_date"), "deliveries")
+    out = out or shared_output_dir(spark, "late-rates")
+    sinks.write_table(forecast.fit_late_rates(L, cutoff), out)
+    return forecast.late_delivery_forecast(L, spark.read.parquet(out), cutoff)
