@@ -208,6 +208,22 @@ SELECT record_seq, po_line_id, item, unit_price, item_median, item_mad, robust_z
 FROM flagged WHERE extreme_unit_price_outlier
 """)
 
+NIGHTLY_PRICE_ALERTS = _q("""
+SELECT f.batch_id, f.record_seq, f.po_line_id, f.item, f.unit_price, k.n_prices, k.item_median, k.item_mad,
+       f.extreme_unit_price_outlier AS confirmed
+FROM flagged f JOIN (
+  SELECT m.item, m.batch_id, any_value(m.n_prices) AS n_prices, any_value(m.item_median) AS item_median,
+         median(abs(r.unit_price - m.item_median)) AS item_mad
+  FROM raw r JOIN (
+    SELECT b.item, b.batch_id, count(*) AS n_prices, median(p.unit_price) AS item_median
+    FROM (SELECT DISTINCT item, batch_id FROM raw) b JOIN raw p ON p.item = b.item AND p.batch_id <= b.batch_id
+    WHERE p.unit_price IS NOT NULL GROUP BY ALL HAVING count(*) >= 20) m
+    ON r.item = m.item AND r.batch_id <= m.batch_id
+  WHERE r.unit_price IS NOT NULL GROUP BY m.item, m.batch_id) k ON f.item = k.item AND f.batch_id = k.batch_id
+WHERE f.unit_price > 0 AND (f.unit_price > 4 * k.item_median
+      OR (k.item_mad <> 0 AND 0.6745 * abs(f.unit_price - k.item_median) / nullif(k.item_mad, 0) > 8))
+""")
+
 QUALITY_CHECKS_BY_BATCH = _q("""
 SELECT batch_id, count(*) AS raw_rows,
        count_if(missing_supplier) AS missing_supplier,
@@ -722,6 +738,7 @@ ORACLE_SQL = {
     "quality_checks": QUALITY_CHECKS,
     "quality_summary": QUALITY_SUMMARY,
     "price_outlier_lines": PRICE_OUTLIER_LINES,
+    "nightly_price_alerts": NIGHTLY_PRICE_ALERTS,
     "quality_checks_by_batch": QUALITY_CHECKS_BY_BATCH,
     "sql_views_register": SQL_VIEWS_REGISTER,
     "spend_kpis": SPEND_KPIS,

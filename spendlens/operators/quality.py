@@ -116,17 +116,25 @@ def stats_from_counts(counts: DataFrame) -> DataFrame:
     return cut_lineage(medians.join(mads, "item"), "item-prices")
 
 
+def _robust_z(median: Column, mad: Column, params: Params) -> Column:
+    return F.when(mad != 0, F.lit(params.mad_consistency) * F.abs(F.col("unit_price") - median) / mad)
+
+
+def is_outlier(median: Column, mad: Column, params: Params = DEFAULT) -> Column:
+    """Whether a row's unit price is extreme for an item with this median and deviation."""
+    price = F.col("unit_price")
+    return F.coalesce(
+        (price > 0) & ((price > params.outlier_median_cap * median)
+                       | F.coalesce(_robust_z(median, mad, params) > params.outlier_mad_z, F.lit(False))),
+        F.lit(False))
+
+
 def flag_outliers(flagged: DataFrame, stats: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Attach item statistics and the ``extreme_unit_price_outlier`` flag."""
-    price, med, mad = F.col("unit_price"), F.col("item_median"), F.col("item_mad")
-    robust_z = F.when(mad != 0, F.lit(params.mad_consistency) * F.abs(price - med) / mad)
-    outlier = F.coalesce(
-        (price > 0) & ((price > params.outlier_median_cap * med)
-                       | F.coalesce(robust_z > params.outlier_mad_z, F.lit(False))),
-        F.lit(False))
+    med, mad = F.col("item_median"), F.col("item_mad")
     return (flagged.join(stats, "item", "left")
-            .withColumn("robust_z", robust_z)
-            .withColumn("extreme_unit_price_outlier", outlier))
+            .withColumn("robust_z", _robust_z(med, mad, params))
+            .withColumn("extreme_unit_price_outlier", is_outlier(med, mad, params)))
 
 
 def flagged_raw(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:

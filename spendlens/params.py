@@ -23,6 +23,7 @@ class Params:
     outlier_mad_z: float = 8.0
     mad_consistency: float = 0.6745
     slip_warning_days: int = 120
+    alert_min_prices: int = 20
 
     # spend concentration
     pareto_threshold: float = 0.80

@@ -22,6 +22,7 @@ from spendlens.operators import (
     cube,
     forecast,
     negotiation,
+    price_alerts,
     quality,
     recommend,
     reporting,
@@ -116,6 +117,10 @@ def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_outlier_lines(_raw(spark, data_dir))
 
 
+def nightly_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_alerts.nightly_price_alerts(_raw(spark, data_dir))
+
+
 def quality_checks_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_checks_by_batch(_raw(spark, data_dir))
 
