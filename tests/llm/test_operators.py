@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendlens.llm import (
@@ -125,7 +126,24 @@ def test_golomb_codes_come_back():
         assert (golomb.decode(golomb.encode(values), len(values)) == values).all()
 
 
-def test_repeats_match_all_windows(docs, rows):
+def test_a_common_passage_travels_once_per_pack():
+    passage = " ".join(f"w{i}" for i in range(13))
+    piece = pa.record_batch({"doc": pa.array([7, 3, 9]), "text": [passage] * 3})
+    _, keys, _, docs = substring_dedup._windows(piece)
+    names, _, first, _ = substring_dedup._first_documents(keys, docs)
+    sent = list(substring_dedup._parcels(0, 4, names, checks=np.zeros(1, np.int32), docs=first))
+    assert [b.column("docs").to_pylist() for b in sent] == [[[3]]]
+
+
+def test_windows_with_equal_keys_but_other_words_are_told_apart():
+    sent = pa.table({"pack": [1, 2, 3], "keys": [[5], [5], [5]], "checks": [[8], [9], [8]], "docs": [[10], [20], [30]]})
+    assert substring_dedup._in_earlier_documents(sent).to_pylist() == [{"pack": 3, "keys": [5]}]
+
+
+@pytest.mark.parametrize("piece", [substring_dedup.PIECE_BYTES, 2_000])
+def test_repeats_match_all_windows(docs, rows, piece, monkeypatch):
+    """Also where each pack holds only a few documents, so that most repeats lie in other packs."""
+    monkeypatch.setattr(substring_dedup, "PIECE_BYTES", piece)
     words = {d: WORD.findall(t or "") for d, t, *_ in rows}
     first = {}
     for d in sorted(words):
