@@ -23,8 +23,8 @@ from spendlens.llm import lstm
 from spendlens.llm.words import pieces, split_words
 
 SAMPLE_PAGES = 200
-TRAINING_PAGES = 900
-PATH_SIZE, WORD_SIZE = 96, 32
+TRAINING_PAGES = 1500
+PATH_SIZE, WORD_SIZE = 288, 32
 
 # Scripts and the like run to the end of the page if they are not closed, as in browsers; a noscript that is not closed is a mere tag.
 # An empty <title/> or <style/> stands in drawings.
@@ -56,6 +56,16 @@ REST_INSIDE = ["aside", "div ad", "div share social", "div related links", "form
 REST_WORDS = ("© copyright all rights reserved privacy policy terms cookies accept subscribe newsletter sign in log share tweet follow us "
               "related read more next previous home about contact menu search reply comments posted by advertisement sponsored").split()
 
+#: Of the composed pages, the share whose part names say nothing.
+UNNAMED = 0.3
+#: Words from which a text without links and names passes for a part of the article.
+NOTICE_WORDS = 12
+#: Elements that say what a part of a page is for.
+SPEAKING = set("article main nav header footer aside form section".split())
+PLAIN = set("html body div ul ol li dl dt dd p h1 h2 h3 h4 blockquote table tr td th".split()) | INLINE
+#: Other names are as good as none, since the model has not learned them.
+KNOWN = PLAIN | SPEAKING | {n for part in (*MAIN, *REST, *REST_INSIDE, "wrapper page container") for n in part.split()}
+
 
 def _hidden_ends(marks: list[re.Match]) -> dict[int, int]:
     """Where hidden elements end, by where they start; those that are empty or never closed are left out."""
@@ -129,6 +139,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
 @lru_cache(maxsize=20_000)
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     """Hashed names around a block, with its nearest four again by themselves."""
+    path = tuple(name for name in path if name in KNOWN)
     v = np.zeros(PATH_SIZE, np.float32)
     for name in path:
         if name not in INLINE:
@@ -167,9 +178,17 @@ def compose_pages(words: list[str], pages: int, seed: int = 0) -> Iterator[tuple
     def rest(outer: tuple[str, ...], names: str) -> list:
         path = (*outer, *names.split())
         if rng.random() < 0.5:
-            return [((*path, "ul", "li", "a"), run(rng.integers(1, 4), 0.3), 1.0) for _ in range(rng.integers(2, 8))]
-        kind = pick([(), ("p",), ("span",), ("div",)])
-        return [((*path, *kind), run(int(rng.integers(1, 40)), 0.2), float(rng.random() < 0.2)) for _ in range(rng.integers(1, 4))]
+            kind, whole = pick([(("ul", "li", "a"), 1.0), (("ul", "li", "a"), 1.0), (("a",), rng.uniform(0.6, 1))])
+            return [((*path, *kind), run(rng.integers(1, 4), 0.3), whole) for _ in range(rng.integers(1 if whole < 1 else 2, 8))]
+        kind, usual = pick([(), ("p",), ("span",), ("div",)]), rng.uniform(0, 0.7)
+        return [((*path, *kind), run(int(rng.integers(1, 40)), usual), float(rng.random() < 0.2)) for _ in range(rng.integers(1, 4))]
+
+    def unnamed(found: list, labels: list) -> tuple[list, list]:
+        """The same page by an author who uses plain elements only, without long notices: nothing would tell them from the article."""
+        plain = lambda path: tuple("div" if n in SPEAKING else n for n in path if n in PLAIN or n in SPEAKING)
+        left = [((plain(path), text, linked), label) for (path, text, linked), label in zip(found, labels)
+                if label or linked or text.count(" ") < NOTICE_WORDS]
+        return [block for block, _ in left], [label for _, label in left]
 
     for _ in range(pages):
         top = ("html", "body", *pick([(), (), ("div", "wrapper"), ("div", "page", "container")]))
@@ -192,6 +211,8 @@ def compose_pages(words: list[str], pages: int, seed: int = 0) -> Iterator[tuple
                 add(rest(inner, pick(REST_INSIDE)), 0)
         for _ in range(rng.integers(0, 4)):
             add(rest(top, pick(REST)), 0)
+        if rng.random() < UNNAMED:
+            found, labels = unnamed(found, labels)
         yield found, np.array(labels, np.float32)
 
 
