@@ -41,3 +41,9 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {(r["supplier_id"], r["supplier_name"], r["group_id"], r["group_size"]) for r in got} == _expected(rows)
     assert {(r["group_id"], r["group_spend"]) for r in got if r["supplier_name"].startswith("chain")} == {("S48", 7.0)}
     assert duplicate_suppliers(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_names_are_not_gathered_to_be_joined(spark, capsys):
+    rows = [("S1", "chain", 1.0), ("S2", "chains", 2.0)]
+    duplicate_suppliers(spark.createDataFrame(rows, SCHEMA)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
