@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import money, ratio, sum_money
-from spendlens.operators.benchmark import PEER, benchmark_line_detail, benchmark_reference, supplier_item_premium
+from spendlens.operators.benchmark import PEER, benchmark_reference, peer_sources, supplier_item_premium
 from spendlens.params import DEFAULT, Params
 from spendlens.session import cut_lineage
 
@@ -121,7 +121,8 @@ def realized_savings(Lt: DataFrame, cutoff: datetime.date = SAVINGS_CUTOFF, para
     price rise does not count.
     """
     def premiums(lines: DataFrame) -> DataFrame:
-        return supplier_item_premium(benchmark_line_detail(lines, cut_lineage(benchmark_reference(lines, params), "period-prices")), params)
+        sources = cut_lineage(peer_sources(lines), "period-sources")
+        return supplier_item_premium(sources, cut_lineage(benchmark_reference(lines, params, sources), "period-prices"), params)
 
     keys = [*SUPPLIER, "category", *PEER]
     early = premiums(Lt.where(F.col("order_date") < F.lit(cutoff))).where("overpriced")
@@ -135,16 +136,17 @@ def realized_savings(Lt: DataFrame, cutoff: datetime.date = SAVINGS_CUTOFF, para
             .withColumn("realized_capture", ratio("realized_savings", "modeled_gap")))
 
 
-def replacement_sources(Lt: DataFrame, recommendations: DataFrame) -> DataFrame:
+def replacement_sources(Lt: DataFrame, recommendations: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """For each supplier to replace and peer group it serves, the cheapest other source.
 
+    ``sold`` are the ledger's ``peer_sources``, if the caller has them stored.
     A group keeps its cheapest source and the cheapest one of any other
     supplier id, so no supplier is paired with all others.
     """
     replace = recommendations.where("recommendation = 'REPLACE'").select(*SUPPLIER)
-    own = Lt.groupBy(*SUPPLIER, *PEER).agg(
-        sum_money("line_spend").alias("spend"), sum_money("quantity").alias("quantity"),
-        ratio(F.sum(money(F.col("unit_price") * F.col("quantity"))), F.sum(money("quantity"))).alias("supplier_price"))
+    own = cut_lineage((peer_sources(Lt) if sold is None else sold).groupBy(*SUPPLIER, *PEER).agg(
+        F.sum("spend").cast("double").alias("spend"), F.sum("quantity").cast("double").alias("quantity"),
+        ratio(F.sum("value"), F.sum("quantity")).alias("supplier_price")), "own-prices")
     sources = (own.join(replace, SUPPLIER, "left_anti").groupBy(*PEER, "supplier_id")
                .agg(F.min(F.struct("supplier_price", *SUPPLIER)).alias("best"), F.count(F.lit(1)).alias("own_sources")))
     first = sources.groupBy(*PEER).agg(F.min("best").alias("first"), F.sum("own_sources").alias("sources"))

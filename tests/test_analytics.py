@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens.plans.analysis import PRICE_COLUMNS, SCORE_COLUMNS, LedgerAnalysis
+from spendlens.sources.ledger import LedgerInputs
 from spendlens.operators import benchmark, negotiation, quality, recommend, risk, savings, scenarios, spend, sql_layer
 from spendlens.params import Params
 from tests.rows import raw_rows
@@ -184,3 +186,15 @@ def test_scenario_savings_must_be_ordered(spark, base, ordered):
     else:
         with pytest.raises(Exception, match="not ordered"):
             scenarios.scenario_kpis(table).collect()
+
+
+def test_scores_and_prices_store_only_the_columns_they_read(spark):
+    rows = [{"supplier_id": f"S{i % 3}", "supplier_name": f"N{i % 3}", "unit_price": 5.0 + i % 4} for i in range(30)]
+    inputs = LedgerInputs(raw_rows(spark, rows), _tiers(spark), None, None)
+    whole = LedgerAnalysis(inputs)
+    prices, scores = (LedgerAnalysis(inputs, columns=c) for c in (PRICE_COLUMNS, SCORE_COLUMNS))
+    assert prices.L.columns == PRICE_COLUMNS
+    assert sorted(prices.price_position.collect()) == sorted(whole.price_position.collect())
+    assert sorted(scores.scorecard.collect()) == sorted(whole.scorecard.collect())
+    sources = {(r.supplier_id, r.lines, float(r.quantity)) for r in prices.peer_sources.collect()}
+    assert sources == {(f"S{i}", 10, 100.0) for i in range(3)}
