@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.plans.analysis import PRICE_COLUMNS, SCORE_COLUMNS, LedgerAnalysis
-from spendlens.sources.ledger import LedgerInputs
 from spendlens.operators import benchmark, negotiation, quality, recommend, risk, savings, scenarios, spend, sql_layer
 from spendlens.params import Params
+from spendlens.plans.analysis import PRICE_COLUMNS, SCORE_COLUMNS, LedgerAnalysis
+from spendlens.sources.ledger import LedgerInputs
 from tests.rows import raw_rows
 
 TIERS = [("Germany", "HighCost"), ("China", "LowCost")]
@@ -198,3 +198,13 @@ def test_scores_and_prices_store_only_the_columns_they_read(spark):
     assert sorted(scores.scorecard.collect()) == sorted(whole.scorecard.collect())
     sources = {(r.supplier_id, r.lines, float(r.quantity)) for r in prices.peer_sources.collect()}
     assert sources == {(f"S{i}", 10, 100.0) for i in range(3)}
+
+
+def test_demand_lines_are_not_shuffled_by_item(spark, capsys):
+    rows = [{"supplier_id": f"S{i % 3}", "supplier_name": f"N{i % 3}", "business_unit": f"B{i % 5}"} for i in range(30)]
+    a = LedgerAnalysis(LedgerInputs(raw_rows(spark, rows), _tiers(spark), None, None))
+    demand = savings.demand_aggregation(a.L, a.benchmark_detail)
+    assert [r.lines for r in demand.collect()] == [10, 10, 10]
+    capsys.readouterr()
+    demand.explain()
+    assert "hashpartitioning(item" not in capsys.readouterr().out
