@@ -3,6 +3,7 @@
 from spendlens.functions.columns import (
     clip,
     clip100,
+    exact_sum,
     money,
     ratio,
     round_even,
@@ -14,6 +15,7 @@ from spendlens.functions.columns import (
 __all__ = [
     "clip",
     "clip100",
+    "exact_sum",
     "money",
     "ratio",
     "round_even",

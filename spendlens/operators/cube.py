@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import money, ratio
+from spendlens.functions import exact_sum, ratio
 from spendlens.functions.running import with_running_totals
 from spendlens.operators.star import StarSchema
 
@@ -27,7 +27,7 @@ def measure_cube(star: StarSchema, by: list[str]) -> DataFrame:
     on = F.col("contract_status") == "On-Contract"
     own = star.slice(by).groupBy(*by, "supplier_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("on_time").alias("on_time_lines"), F.count_if("is_defect").alias("defect_lines"),
-        F.sum(money("line_spend")).alias("spend"), F.sum(F.when(on, money("line_spend"))).alias("on_contract_spend"))
+        exact_sum("line_spend").alias("spend"), exact_sum(F.when(on, F.col("line_spend"))).alias("on_contract_spend"))
     numbers = with_running_totals(star.fact.where("supplier_id is not null").select("supplier_id").distinct(),
                                   [F.col("supplier_id").asc()], row_number="number", name="supplier-numbers")
     return own.join(numbers, "supplier_id", "left").groupBy(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import money, sum_money
+from spendlens.functions import exact_sum, money, sum_money
 from spendlens.operators.risk import BANDS
 
 
@@ -46,7 +46,7 @@ def savings_waterfall(by_lever: DataFrame) -> DataFrame:
         F.sum(money("gross_gap")).over(order.rowsBetween(Window.unboundedPreceding, 0))
         .cast("double").alias("running_total"))
     totals = by_lever.agg(F.struct(F.count(F.lit(1)).alias("n"),
-                                   F.sum(money("gross_gap")).cast("double").alias("t"))).scalar()
+                                   exact_sum("gross_gap").cast("double").alias("t"))).scalar()
     total = by_lever.sparkSession.range(1).select(
         (totals["n"] + 1).cast("int").alias("step"), F.lit("Total").alias("lever"),
         F.coalesce(totals["t"], F.lit(0.0)).alias("value"),
@@ -66,10 +66,10 @@ def opportunity_matrix(register: DataFrame, n: int = 18) -> DataFrame:
 
     The top-n suppliers are paired with every category that any of them has.
     """
-    totals = register.groupBy("supplier_name").agg(F.sum(money("gross_gap")).alias("_g"))
+    totals = register.groupBy("supplier_name").agg(exact_sum("gross_gap").alias("_g"))
     top = totals.orderBy(F.col("_g").desc(), F.col("supplier_name").asc()).limit(n).select("supplier_name")
     gaps = (register.join(top, "supplier_name", "left_semi").groupBy("supplier_name", "category")
-            .agg(F.sum(money("gross_gap")).cast("double").alias("gross_gap")))
+            .agg(exact_sum("gross_gap").cast("double").alias("gross_gap")))
     categories = gaps.agg(F.collect_set("category")).scalar()
     pairs = top.withColumn("_all", categories).select("supplier_name", F.explode("_all").alias("category"))
     return pairs.join(gaps, ["supplier_name", "category"], "left").fillna(0.0, subset=["gross_gap"])

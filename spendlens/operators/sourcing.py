@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import money, ratio, round_even
+from spendlens.functions import exact_sum, money, ratio, round_even
 from spendlens.functions.running import with_running_totals
 from spendlens.operators.benchmark import PEER
 from spendlens.params import DEFAULT, Params
@@ -50,10 +50,10 @@ def consolidation_plan(Lt: DataFrame, ref: DataFrame, params: Params = DEFAULT)
     """
     groups = ref.where(F.col("benchmarkable") & (F.col("n_suppliers") >= params.fragmented_suppliers)).select(
         *PEER, round_even("competitive_price", 6).alias("_competitive"))
-    quantity = F.sum(money("quantity"))
+    quantity = exact_sum("quantity")
     own = cut_lineage(Lt.join(groups, PEER).groupBy(*PEER, *SUPPLIER).agg(
         quantity.alias("_quantity"),
-        round_even(ratio(F.sum(money(F.col("unit_price") * F.col("quantity"))), quantity), 6).alias("supplier_price"),
+        round_even(ratio(exact_sum(F.col("unit_price") * F.col("quantity")), quantity), 6).alias("supplier_price"),
         F.count(F.lit(1)).alias("_lines"), F.count_if("is_defect").alias("_defects"),
         F.first("_competitive").alias("_competitive")), "group-suppliers")
     whole = own.groupBy(*PEER).agg(F.sum("_lines").alias("_all_lines"), F.sum("_defects").alias("_all_defects"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import money, ratio, sum_money
+from spendlens.functions import exact_sum, ratio, sum_money
 from spendlens.functions.running import with_sum_of_larger
 
 FACT_COLUMNS = [
@@ -138,8 +138,8 @@ def star_measures(star: StarSchema, by: list[str] | None = None, where: Column |
     on = F.col("contract_status") == "On-Contract"
     n = F.count(F.lit(1))
     g = df.groupBy(*by).agg(
-        F.sum(money("line_spend")).alias("_t"),
-        F.coalesce(F.sum(F.when(on, money("line_spend"))), F.lit(0)).alias("_on"),
+        exact_sum("line_spend").alias("_t"),
+        F.coalesce(exact_sum(F.when(on, F.col("line_spend"))), F.lit(0)).alias("_on"),
         ratio(F.count_if("on_time"), n).alias("on_time_rate"),
         ratio(F.count_if("is_defect"), n).alias("defect_rate"),
         F.count_distinct("supplier_id").alias("supplier_count"))
@@ -153,7 +153,7 @@ def cumulative_spend_share(star: StarSchema, where: Column | None = None,
                            where_columns: list[str] | None = None) -> DataFrame:
     """Per supplier: share of selected spend held by suppliers at least as large."""
     df = _filtered(star, ["supplier_id"], where, where_columns or [])
-    s = df.groupBy("supplier_id").agg(F.sum(money("line_spend")).alias("_s"))
+    s = df.groupBy("supplier_id").agg(exact_sum("line_spend").alias("_s"))
     s = with_sum_of_larger(s, "_s", "_larger", name="supplier-spend")
     total = s.agg(F.sum("_s")).scalar()
     return s.select("supplier_id", F.col("_s").cast("double").alias("spend"),
@@ -167,4 +167,4 @@ def spend_at_risk(star: StarSchema, by: list[str] | None = None) -> DataFrame:
     risky = F.col("risk_band").isin("HIGH", "CRITICAL")
     return df.groupBy(*by).agg(
         sum_money("line_spend").alias("total_spend"),
-        F.coalesce(F.sum(F.when(risky, money("line_spend"))), F.lit(0)).cast("double").alias("spend_at_risk"))
+        F.coalesce(exact_sum(F.when(risky, F.col("line_spend"))), F.lit(0)).cast("double").alias("spend_at_risk"))

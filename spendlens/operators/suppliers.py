@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import money
+from spendlens.functions import exact_sum
 from spendlens.session import cut_lineage
 
 # Words that name a company's legal form or join its parts, after dots are removed.
@@ -65,7 +65,7 @@ def duplicate_suppliers(L: DataFrame) -> DataFrame:
     named by its smallest supplier id.  Suppliers without a core name and those
     without a duplicate do not appear.
     """
-    spend = cut_lineage(L.groupBy("supplier_id", "supplier_name").agg(F.sum(money("line_spend")).alias("_spend")), "supplier-spend")
+    spend = cut_lineage(L.groupBy("supplier_id", "supplier_name").agg(exact_sum("line_spend").alias("_spend")), "supplier-spend")
     # only now, so that each supplier's name is cleaned once and not on all its lines
     spend = cut_lineage(spend.withColumn("core", core_name(F.col("supplier_name"))).where("core <> ''"), "supplier-names")
     first = cut_lineage(spend.groupBy("core").agg(F.min("supplier_id").alias("id")).select(

@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions import money, ratio, sum_money
+from spendlens.functions import exact_sum, ratio, sum_money
 from spendlens.operators.benchmark import PEER, benchmark_reference, peer_sources, supplier_item_premium
 from spendlens.params import DEFAULT, Params
 from spendlens.session import cut_lineage
@@ -49,7 +49,7 @@ def supplier_spend_trend(L: DataFrame) -> DataFrame:
     quarter after its last lines.  The ledger's first quarter has no changes.
     """
     own = (L.where("order_date is not null").groupBy(*SUPPLIER, _quarter())
-           .agg(F.sum(money("line_spend")).alias("spend"), F.count(F.lit(1)).alias("lines")))
+           .agg(exact_sum("line_spend").alias("spend"), F.count(F.lit(1)).alias("lines")))
     first, last = own.agg(F.min("quarter")).scalar(), own.agg(F.max("quarter")).scalar()
     rows = _with_base(own, SUPPLIER, ["spend", "lines"], 1).where(F.col("quarter") <= last).fillna(0)
     compared = lambda c: F.when(F.col("quarter") > first, c)
@@ -95,7 +95,7 @@ def spend_change_bridge(Lt: DataFrame) -> DataFrame:
     """Each category's spend change from a year earlier, split into price, volume, new and lost items."""
     keys = ["category", *PEER]
     own = (Lt.where("order_date is not null").groupBy(*keys, _quarter())
-           .agg(F.sum(money("line_spend")).alias("spend"), F.sum(money("quantity")).alias("quantity")))
+           .agg(exact_sum("line_spend").alias("spend"), exact_sum("quantity").alias("quantity")))
     quarters = own.select("quarter").distinct()
     comparable = quarters.join(quarters.select((F.col("quarter") + 4).alias("quarter")), "quarter", "left_semi")
     rows = _with_base(own, keys, ["spend", "quantity"], 4).join(comparable, "quarter", "left_semi")
