@@ -208,3 +208,23 @@ def test_demand_lines_are_not_shuffled_by_item(spark, capsys):
     capsys.readouterr()
     demand.explain()
     assert "hashpartitioning(item" not in capsys.readouterr().out
+
+
+def test_scores_are_added_up_from_stored_sums(spark):
+    """Deliveries are 2 days early, on time and 5 days late; the last line belongs to another category."""
+    days = ["2024-01-18", "2024-01-20", "2024-01-25"]
+    rows = [{"delivery_date": d, "category": c} for d, c in zip(days, ["Parts", "Parts", "Tools"])]
+    a = LedgerAnalysis(LedgerInputs(raw_rows(spark, rows), _tiers(spark), None, None))
+    assert a.price_position.count() == 0
+    a.L = a.L.limit(0)  # the lines themselves are not needed again
+    got = a.scorecard.first()
+    assert (got.spend, got.lines, got.categories, got.otd_rate, got.delay_mean, got.lead_time_mean) == (
+        150.0, 3, 2, pytest.approx(2 / 3), 1.0, 11.0)
+    assert got.delay_std == pytest.approx(13 ** 0.5)
+
+
+def test_price_spread_from_price_counts(spark):
+    counts = spark.createDataFrame([("x", "T", 1.0, 3), ("x", "T", 5.0, 1), ("y", "T", 0.1, 7)],
+                                   "item string, region_tier string, unit_price double, _n long")
+    got = {r.item: r.price_cv for r in benchmark.price_spread(counts).collect()}
+    assert got == {"x": pytest.approx(3 ** 0.5 / 2), "y": 0.0}
