@@ -210,6 +210,19 @@ def test_demand_lines_are_not_shuffled_by_item(spark, capsys):
     assert "hashpartitioning(item" not in capsys.readouterr().out
 
 
+def test_levers_share_one_pass_over_benchmark_lines(spark, capsys):
+    rows = [{"supplier_id": f"S{i % 3}", "supplier_name": f"N{i % 3}", "business_unit": f"B{i % 5}", "unit_price": 5.0 + i % 3 * 2,
+             "quantity": 10_000.0} for i in range(30)]
+    a = LedgerAnalysis(LedgerInputs(raw_rows(spark, rows), _tiers(spark), None, None))
+    found = {(r.supplier_id, r.lever): (r.current_spend, r.gross_gap, r.lines) for r in a.cost_register().collect()}
+    assert {k: v for k, v in found.items() if k[1] == "price"} == {("S2", "price"): (900_000.0, 200_000.0, 10)}
+    assert {k[0] for k in found if k[1] == "demand"} == {"S0", "S1"}
+    capsys.readouterr()
+    a.cost_register(levers=["price", "consolidation", "demand"]).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "unit_price#" in line]
+    assert len(scans) == 1
+
+
 def test_scores_are_added_up_from_stored_sums(spark):
     """Deliveries are 2 days early, on time and 5 days late; the last line belongs to another category."""
     days = ["2024-01-18", "2024-01-20", "2024-01-25"]
