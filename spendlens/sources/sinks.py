@@ -36,10 +36,11 @@ def write_clean_ledger(L: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",
-                 mode: str = "errorifexists", at_once: int = 4) -> dict[str, str]:
+                 mode: str = "errorifexists", at_once: int = 4, written: tuple[str, ...] = ()) -> dict[str, str]:
     """Write each named table under ``out_dir``; returns name -> path.
 
-    Up to ``at_once`` tables are written at the same time.  Last comes
+    Up to ``at_once`` tables are written at the same time.  Those in ``written``
+    are in their place already and are only listed.  Last comes
     ``_tables``, a list of the tables with their schemas and row counts, from
     which ``read_tables`` restores all types, for CSV too.
     """
@@ -47,7 +48,7 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet
     paths = {name: f"{out_dir}/{name}" for name in tables}
     with ThreadPoolExecutor(at_once) as pool:
         for done in [pool.submit(inheritable_thread_target(lambda n=name, df=df: write_table(df, paths[n], fmt, mode=mode)))
-                     for name, df in tables.items()]:
+                     for name, df in tables.items() if name not in written]:
             done.result()
     if tables:
         spark = next(iter(tables.values())).sparkSession
