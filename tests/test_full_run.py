@@ -1,10 +1,11 @@
 """A full run cleans and sums the ledger once for all its tables (made-up rows)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.operators import quality, risk
 from spendlens.plans import jobs
-from spendlens.plans.analysis import LedgerAnalysis
+from spendlens.plans.analysis import DECISION_COLUMNS, LedgerAnalysis
 from spendlens.sources.ledger import PAYMENT_TERMS_SCHEMA, REGION_TIER_SCHEMA, SCENARIO_SCHEMA, LedgerInputs
 from tests.rows import raw_rows
 
@@ -41,3 +42,10 @@ def test_risk_from_partial_sums_is_that_of_the_lines(spark):
     assert found["avg_late_delay"] == pytest.approx(3.0)
     assert found["late_rate"] == pytest.approx(0.6)
     assert found.asDict() == pytest.approx(risk.supplier_risk(L).first().asDict())
+
+
+def test_the_lines_of_a_supplier_are_stored_together(spark):
+    raw = raw_rows(spark, [{"supplier_id": f"S{i % 3}", "supplier_name": f"N{i % 3}"} for i in range(30)]).repartition(5)
+    L = LedgerAnalysis(LedgerInputs(raw, None, None, None), columns=DECISION_COLUMNS).L
+    files = L.withColumn("file", F.input_file_name()).groupBy("supplier_id").agg(F.count_distinct("file"), F.count("*"))
+    assert sorted(map(tuple, files.collect())) == [("S0", 1, 10), ("S1", 1, 10), ("S2", 1, 10)]
